@@ -23,6 +23,10 @@ POSITION_BUCKETS = 1 << 20
 # Buckets per group for value-ordered running totals, cut at approximate quantiles.
 VALUE_BUCKETS = 256
 
+# A group of at most this many rows is ordered in one task: sorting it there is cheaper than the
+# extra stages of bucketing. Above it, every helper switches to its bucketed plan.
+ONE_TASK_ROWS = 2_000_000
+
 
 def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(f"`{n}`") for n in names]
@@ -41,6 +45,11 @@ def seeded_positions(df: DataFrame, keys: Sequence[str | Column], seed: int, sal
     tagged = df.withColumn("_u", u).withColumn("_b", F.floor(F.col("_u") * buckets).cast("int"))
     for i, k in enumerate(key_cols):
         tagged = tagged.withColumn(f"_k{i}", k)
+    order = ["_u", *[f"_k{i}" for i in range(len(key_cols))]]
+    if df.count() <= ONE_TASK_ROWS:
+        # Few enough rows to number in one sorted task.
+        ranked = tagged.withColumn(position_col, (F.row_number().over(Window.orderBy(*order)) - 1).cast("long"))
+        return ranked.drop("_u", "_b", *[f"_k{i}" for i in range(len(key_cols))])
     sizes = tagged.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_b",
@@ -93,6 +102,13 @@ def stratified_split(df: DataFrame, label_col: str, id_col: str, test_share: flo
         [(k, int(v)) for k, v in quotas.items() if k is not None and v > 0],
         f"_lbl {df.schema[label_col].dataType.simpleString()}, _quota long",
     )
+    if max(counts.values(), default=0) <= ONE_TASK_ROWS:
+        # Every class fits in one task: rank each class directly.
+        in_class = Window.partitionBy("_lbl").orderBy("_u", f"`{id_col}`")
+        ranked = tagged.join(F.broadcast(quota_df), ["_lbl"], "left").withColumn(
+            split_col, F.when(F.row_number().over(in_class) <= F.coalesce(F.col("_quota"), F.lit(0)),
+                              F.lit("test")).otherwise(F.lit("train")))
+        return ranked.drop("_u", "_b", "_lbl", "_quota")
     hist = tagged.groupBy("_lbl", "_b").agg(F.count(F.lit(1)).alias("_n"))
     per_class = Window.partitionBy("_lbl").orderBy("_b")
     cuts = (hist.join(F.broadcast(quota_df), "_lbl")
@@ -116,7 +132,8 @@ def stratified_split(df: DataFrame, label_col: str, id_col: str, test_share: flo
 
 def running_totals(df: DataFrame, group_cols: Sequence[str], value_col: str,
                    count_cols: Sequence[str], buckets: int = VALUE_BUCKETS,
-                   accuracy: int = 10000, prefix: str = "cum_") -> DataFrame:
+                   accuracy: int = 10000, prefix: str = "cum_",
+                   one_task_rows: int | None = None) -> DataFrame:
     """Add inclusive running sums of ``count_cols`` within each group, in ascending ``value_col``.
 
     ``df`` must hold at most one row per group and value (aggregate first). Each group is cut into
@@ -124,6 +141,15 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], value_col: str,
     and rows are ordered only within their (group, bucket). Equal values always share a bucket.
     """
     groups = _cols(group_cols)
+    largest = df.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
+    if largest <= (ONE_TASK_ROWS if one_task_rows is None else one_task_rows):
+        # Every group fits in one task: a plain running window.
+        frame = (Window.partitionBy(*groups).orderBy(value_col)
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        out = df
+        for c in count_cols:
+            out = out.withColumn(f"{prefix}{c}", F.sum(c).over(frame))
+        return out
     probs = [i / buckets for i in range(1, buckets)]
     cuts = df.groupBy(*groups).agg(
         F.percentile_approx(F.col(value_col), probs, accuracy).alias("_cuts"))
@@ -148,27 +174,37 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
                     probs: Sequence[float], names: Sequence[str]) -> DataFrame:
     """Quantiles by linear interpolation at position (n - 1) * p of each group's sorted values.
 
-    Values are first counted per distinct value, then running counts locate the two order
-    statistics around each position; the whole group is never gathered in one place.
+    Values are counted per distinct value and running counts give each distinct value the range of
+    ranks it occupies. Each value then emits only the order statistics that fall in its range (the
+    two around each position), so the whole group is never gathered in one place.
     """
     groups = list(group_cols)
-    distinct = df.groupBy(*_cols(groups), F.col(value_col)).agg(F.count(F.lit(1)).alias("_c"))
-    cum = running_totals(distinct, groups, value_col, ["_c"])
-    sizes = distinct.groupBy(*_cols(groups)).agg(F.sum("_c").alias("_n"))
-    cum = cum.join(sizes, groups)
-    aggs = []
-    for p, name in zip(probs, names):
-        pos = (F.col("_n") - 1) * F.lit(float(p))
-        lo_rank = F.floor(pos)
-        hi_rank = F.ceil(pos)
-        aggs += [
-            F.min(F.when(F.col("cum__c") > lo_rank, F.col(value_col))).alias(f"_lo_{name}"),
-            F.min(F.when(F.col("cum__c") > hi_rank, F.col(value_col))).alias(f"_hi_{name}"),
-            F.first((pos - lo_rank)).alias(f"_f_{name}"),
-        ]
-    picked = cum.groupBy(*_cols(groups)).agg(*aggs)
-    out = [*_cols(groups)]
-    for name in names:
-        lo, hi, frac = F.col(f"_lo_{name}"), F.col(f"_hi_{name}"), F.col(f"_f_{name}")
-        out.append(F.when(frac == 0, lo).otherwise(lo + (hi - lo) * frac).alias(name))
-    return picked.select(out)
+    gcols = _cols(groups)
+    distinct = df.groupBy(*gcols, F.col(value_col)).agg(F.count(F.lit(1)).alias("_c"))
+    sizes = distinct.groupBy(*gcols).agg(F.sum("_c").alias("_n"))
+    cum = running_totals(distinct, groups, value_col, ["_c"]).join(sizes, groups)
+    prob_array = F.array(*[F.lit(float(p)) for p in probs])
+    first_rank = F.col("cum__c") - F.col("_c")          # 0-based rank of the value's first copy
+    last_rank = F.col("cum__c") - 1
+
+    def position(i):
+        return (F.col("_n") - 1) * F.element_at(prob_array, i + 1)
+
+    def covers(i):
+        lo, hi = F.floor(position(i)), F.ceil(position(i))
+        return ((lo >= first_rank) & (lo <= last_rank)) | ((hi >= first_rank) & (hi <= last_rank))
+
+    hits = cum.select(*gcols, F.col(value_col), "_n", first_rank.alias("_r0"), last_rank.alias("_r1"),
+                      F.explode(F.filter(F.sequence(F.lit(0), F.lit(len(probs) - 1)), covers)).alias("_i"))
+    pos = (F.col("_n") - 1) * F.element_at(prob_array, F.col("_i") + 1)
+    lo, hi = F.floor(pos), F.ceil(pos)
+    v = F.col(value_col)
+    picked = hits.groupBy(*gcols, "_i").agg(
+        F.max(F.when((lo >= F.col("_r0")) & (lo <= F.col("_r1")), v)).alias("_lo"),
+        F.max(F.when((hi >= F.col("_r0")) & (hi <= F.col("_r1")), v)).alias("_hi"),
+        F.first(pos - lo).alias("_f"))
+    interp = F.when(F.col("_f") == 0, F.col("_lo")).otherwise(
+        F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_f"))
+    name_array = F.array(*[F.lit(n) for n in names])
+    long = picked.select(*gcols, F.element_at(name_array, F.col("_i") + 1).alias("_name"), interp.alias("_q"))
+    return long.groupBy(*gcols).pivot("_name", list(names)).agg(F.first("_q"))
