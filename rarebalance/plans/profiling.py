@@ -121,3 +121,22 @@ def split_summary(spark: SparkSession, data_dir: str, test_share: float = 0.2) -
         return (name, rows, rare, rare / rows if rows else None)
     data = [row("train", train), row("test", test), row("train_smote", train, smote=True)]
     return spark.createDataFrame(data, "split string, rows long, rare long, rare_share double")
+
+
+def approx_duplicate_rows(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
+    """Exact row count, estimated distinct data rows (HyperLogLog++) and their difference.
+
+    Values are normalised first so that every NaN, and -0.0 and 0.0, hash alike; NULL takes part as
+    a value. Memory per task is the sketch's, whatever the table size.
+    """
+    raw = read_table(spark, data_dir, "card_txn")
+    cols = []
+    for c in schemas.DATA_COLUMNS:
+        x = F.col(c)
+        if c != schemas.LABEL:
+            x = F.when(F.isnan(x), F.lit(float("nan"))).otherwise(x + F.lit(0.0))
+        cols.append(x.alias(c))
+    agg = raw.agg(F.count(F.lit(1)).alias("rows"),
+                  F.approx_count_distinct(F.struct(*cols), rsd).alias("distinct_rows"))
+    return agg.select("rows", "distinct_rows",
+                      (F.col("rows") - F.col("distinct_rows")).alias("duplicate_rows"))
