@@ -34,3 +34,33 @@ def rare_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean payments of the fraud class: the real rows that generated rows are judged against."""
     df = clean(spark, data_dir)
     return df.filter(df[schemas.LABEL] == 1)
+
+
+# Reference SQL (DuckDB) over the stored tables, registered as views under their names.
+
+def quoted(columns) -> str:
+    return ", ".join(f'"{c}"' for c in columns)
+
+
+def nan_sql(c: str) -> str:
+    """NaN test by text form: DuckDB may fold isnan() away using Parquet statistics that omit NaN."""
+    return f"lower(CAST({c} AS VARCHAR)) IN ('nan', '-nan')"
+
+
+def finite_sql(c: str) -> str:
+    return f"({c} IS NOT NULL AND NOT {nan_sql(c)} AND abs({c}) <> 'inf'::DOUBLE)"
+
+
+FEATURE_SQL = quoted(schemas.FEATURES)
+DATA_SQL = quoted(schemas.DATA_COLUMNS)
+COMPLETE_SQL = " AND ".join(
+    [f'"{c}" IS NOT NULL AND NOT {nan_sql(chr(34) + c + chr(34))}' for c in schemas.FEATURES]
+    + ['"class" IS NOT NULL'])
+FINITE_SQL = " AND ".join(finite_sql(f'"{c}"') for c in schemas.FEATURES)
+
+# The clean payments: complete rows, one per distinct data row, with its smallest txn_id.
+CLEAN_PAYMENTS_SQL = (f'SELECT min(txn_id) AS txn_id, {DATA_SQL} FROM card_txn '
+                      f'WHERE {COMPLETE_SQL} GROUP BY {DATA_SQL}')
+
+# Clean payments whose features are all finite.
+CLEAN_FINITE_SQL = f"SELECT * FROM ({CLEAN_PAYMENTS_SQL}) WHERE {FINITE_SQL}"
