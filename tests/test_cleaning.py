@@ -79,6 +79,7 @@ def test_select_features_lists_shared_numeric_columns(spark, sf01):
 
 
 def test_csv_round_trip_is_exact(spark, sf01):
-    once = jobs.csv_sink(spark, sf01)
-    twice = jobs.csv_sink(spark, sf01)
-    assert once.count() == twice.count() == 200
+    first = jobs.csv_sink(spark, sf01).count()
+    again = jobs.csv_sink(spark, sf01)
+    assert first == again.count() == 200
+    assert again.select("gen_row_id").distinct().count() == 200
