@@ -10,7 +10,18 @@ from rarebalance.operators import profile as ops
 from rarebalance.operators.correlation import pairwise_correlations
 from rarebalance.operators.counts import stage_balance
 from rarebalance.operators.ordering import class_quotas
-from rarebalance.plans.common import clean, clean_finite, generated
+from rarebalance.plans.common import (
+    CLEAN_FINITE_SQL,
+    CLEAN_PAYMENTS_SQL,
+    DATA_SQL,
+    FEATURE_SQL,
+    clean,
+    clean_finite,
+    finite_sql,
+    generated,
+    nan_sql,
+    quoted,
+)
 from rarebalance.sources.tables import read_table
 
 
@@ -140,3 +151,153 @@ def approx_duplicate_rows(spark: SparkSession, data_dir: str, rsd: float = 0.005
                   F.approx_count_distinct(F.struct(*cols), rsd).alias("distinct_rows"))
     return agg.select("rows", "distinct_rows",
                       (F.col("rows") - F.col("distinct_rows")).alias("duplicate_rows"))
+
+
+# Reference SQL (DuckDB) for the jobs above.
+
+def _missing_cells(source_cols) -> str:
+    parts = [f'CASE WHEN "{c}" IS NULL OR {nan_sql(chr(34) + c + chr(34))} THEN 1 ELSE 0 END'
+             for c in schemas.FEATURES] + ['CASE WHEN "class" IS NULL THEN 1 ELSE 0 END']
+    return " + ".join(parts)
+
+
+def _info_sql(stage: str, source: str) -> str:
+    fraud = 'count(*) FILTER (WHERE "class" = 1)'
+    pct = f'100.0 * {fraud} / nullif(count("class"), 0)'
+    return (f"SELECT '{stage}' AS stage, count(*) AS total_samples, "
+            f"{len(schemas.DATA_COLUMNS) - 1}::BIGINT AS total_features, {fraud} AS fraud_count, "
+            f'count(*) FILTER (WHERE "class" = 0) AS non_fraud_count, {pct} AS fraud_percentage, '
+            f"100.0 - {pct} AS non_fraud_percentage, sum({_missing_cells(None)})::BIGINT AS missing_values, "
+            f"(count(*) - (SELECT count(*) FROM (SELECT DISTINCT {DATA_SQL} FROM {source})))::BIGINT "
+            f"AS duplicate_rows FROM {source}")
+
+
+DATASET_INFO_SQL = (f"WITH clean AS ({CLEAN_PAYMENTS_SQL}) "
+                    f"{_info_sql('raw', 'card_txn')} UNION ALL {_info_sql('clean', 'clean')}")
+
+CLASS_DISTRIBUTION_SQL = (
+    f'SELECT "class", count(*) AS count, 100.0 * count(*) / sum(count(*)) OVER () AS percentage, '
+    f'(row_number() OVER (ORDER BY count(*) DESC, "class"))::INTEGER AS rank '
+    f'FROM ({CLEAN_PAYMENTS_SQL}) GROUP BY "class"')
+
+IMBALANCE_RATIO_SQL = (
+    'SELECT common, rare, 100.0 * common / n AS common_percentage, 100.0 * rare / n AS rare_percentage, '
+    '(common // greatest(rare, 1))::BIGINT AS ratio FROM (SELECT count(*) FILTER (WHERE "class" = 0) AS common, '
+    f'count(*) FILTER (WHERE "class" = 1) AS rare, count(*) AS n FROM ({CLEAN_PAYMENTS_SQL}))')
+
+BALANCE_TARGET_SQL = (
+    'SELECT common, rare, common - rare AS needed FROM (SELECT count(*) FILTER (WHERE "class" = 0) AS common, '
+    f'count(*) FILTER (WHERE "class" = 1) AS rare FROM ({CLEAN_PAYMENTS_SQL}))')
+
+
+def _summary_sql(long: str, keys: str) -> str:
+    return (f"SELECT {keys}, count(value) AS count, avg(value) AS mean, "
+            f"CASE WHEN count(value) >= 2 THEN stddev_samp(value) END AS std, min(value) AS min, "
+            f"quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50, "
+            f"quantile_cont(value, 0.75) AS q75, max(value) AS max FROM ({long}) GROUP BY {keys}")
+
+
+CLASS_SUMMARY_SQL = _summary_sql(
+    f'UNPIVOT (SELECT "class", {FEATURE_SQL} FROM ({CLEAN_PAYMENTS_SQL}) WHERE "class" IN (0, 1)) '
+    f'ON {FEATURE_SQL} INTO NAME feature VALUE value', '"class", feature')
+
+AMOUNT_BY_CLASS_SQL = (f'SELECT "class", avg(amount) AS mean_amount, max(amount) AS max_amount '
+                       f'FROM ({CLEAN_PAYMENTS_SQL}) GROUP BY "class"')
+
+
+def _histogram_sql(long: str, keys: list, bins: int, density: bool) -> str:
+    k = ", ".join(keys)
+    guess = f"least(greatest(floor((value - lo) / w), 0), {bins - 1})"
+    down = f"(CASE WHEN {guess} > 0 AND value < lo + {guess} * w THEN {guess} - 1 ELSE {guess} END)"
+    up = f"CASE WHEN {down} < {bins - 1} AND value >= lo + ({down} + 1) * w THEN {down} + 1 ELSE {down} END"
+    dens = ", count / (n * w) AS density" if density else ""
+    return (
+        f"WITH vals AS (SELECT * FROM ({long}) WHERE {finite_sql('value')}), "
+        f"b0 AS (SELECT {k}, min(value) AS mn, max(value) AS mx, count(*) AS n FROM vals GROUP BY {k}), "
+        f"bounds AS (SELECT {k}, n, CASE WHEN mn = mx THEN mn - 0.5 ELSE mn END AS lo, "
+        f"CASE WHEN mn = mx THEN mx + 0.5 ELSE mx END AS hi FROM b0), "
+        f"b AS (SELECT *, (hi - lo) / {bins} AS w FROM bounds), "
+        f"counted AS (SELECT {', '.join('vals.' + c for c in keys)}, ({up})::INTEGER AS bin, count(*) AS c "
+        f"FROM vals JOIN b USING ({k}) GROUP BY ALL), "
+        f"grid AS (SELECT b.*, r.range::INTEGER AS bin FROM b, range(0, {bins}) r), "
+        f"joined AS (SELECT {', '.join('grid.' + c for c in keys)}, grid.bin, lo + grid.bin * w AS lo_edge, "
+        f"CASE WHEN grid.bin = {bins - 1} THEN hi ELSE lo + (grid.bin + 1) * w END AS hi_edge, "
+        f"coalesce(c, 0)::BIGINT AS count, n, w FROM grid LEFT JOIN counted USING ({k}, bin)) "
+        f"SELECT {k}, bin, lo_edge, hi_edge, count{dens} FROM joined")
+
+
+DENSITY_HISTOGRAM_SQL = _histogram_sql(
+    f'UNPIVOT (SELECT "class", {quoted(schemas.PROFILE_FEATURES)} FROM ({CLEAN_PAYMENTS_SQL}) '
+    f'WHERE "class" IN (0, 1)) ON {quoted(schemas.PROFILE_FEATURES)} INTO NAME feature VALUE value',
+    ["feature", '"class"'], 50, True)
+
+COUNT_HISTOGRAM_SQL = _histogram_sql(
+    f'SELECT "class", amount AS value FROM ({CLEAN_PAYMENTS_SQL}) WHERE "class" IN (0, 1)',
+    ['"class"'], 100, False)
+
+CAP_MAJORITY_SQL = (
+    f'WITH f AS (SELECT txn_id, "class", amount FROM ({CLEAN_PAYMENTS_SQL}) WHERE {finite_sql("amount")}) '
+    'SELECT * FROM f WHERE "class" = 1 UNION ALL '
+    'SELECT * FROM (SELECT * FROM f WHERE "class" = 0 ORDER BY txn_id LIMIT 5000)')
+
+
+def _box_sql(long: str, keys: str) -> str:
+    return (f"WITH v AS ({long}), q AS (SELECT {keys}, quantile_cont(value, 0.25) AS q1, "
+            f"quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3 FROM v GROUP BY {keys}) "
+            f"SELECT {keys}, count(*) AS n, q1, median, q3, q3 - q1 AS iqr, "
+            f"min(value) FILTER (WHERE value >= q1 - 1.5 * (q3 - q1)) AS lower_whisker, "
+            f"max(value) FILTER (WHERE value <= q3 + 1.5 * (q3 - q1)) AS upper_whisker, "
+            f"count(*) FILTER (WHERE value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1)) AS outliers "
+            f"FROM v JOIN q USING ({keys}) GROUP BY {keys}, q1, median, q3")
+
+
+BOX_STATS_SQL = _box_sql(f'SELECT "class", amount AS value FROM ({CAP_MAJORITY_SQL})', '"class"')
+
+
+def correlation_sql(source: str, columns, keys: str = "", extra: str = "") -> str:
+    """Pearson correlation per pair (col_a after col_b) over rows where both values are finite."""
+    ords = ", ".join(f"('{c}', {i})" for i, c in enumerate(columns))
+    cols = ", ".join(f'CAST("{c}" AS DOUBLE) AS "{c}"' for c in columns)
+    key_sel = f"{keys}, " if keys else ""
+    key_join = " AND ".join(f"a.{k} IS NOT DISTINCT FROM b.{k}" for k in keys.split(", ")) if keys else "TRUE"
+    return (
+        f"WITH src AS (SELECT {key_sel}row_number() OVER () AS _row, {cols} FROM ({source})), "
+        f"long AS (SELECT * FROM (UNPIVOT src ON {quoted(columns)} INTO NAME col VALUE value) "
+        f"WHERE {finite_sql('value')}), ords(col, ord) AS (VALUES {ords}), "
+        f"lo AS (SELECT long.*, ord FROM long JOIN ords USING (col)) "
+        f"SELECT {', '.join('a.' + k for k in keys.split(', ')) + ', ' if keys else ''}"
+        f"a.col AS col_a, b.col AS col_b, CASE WHEN count(*) < 2 OR var_pop(a.value) = 0 "
+        f"OR var_pop(b.value) = 0 THEN NULL ELSE corr(a.value, b.value) END AS corr{extra} "
+        f"FROM lo a JOIN lo b ON a._row = b._row AND a.ord > b.ord AND {key_join} GROUP BY ALL")
+
+
+CORRELATION_MATRIX_SQL = correlation_sql(CLEAN_PAYMENTS_SQL, schemas.DATA_COLUMNS)
+
+BALANCE_BEFORE_AFTER_SQL = (
+    f'WITH before AS (SELECT "class" FROM ({CLEAN_PAYMENTS_SQL})), '
+    'after AS (SELECT "class" FROM before UNION ALL SELECT "class" FROM generated_txn), '
+    "s AS (SELECT 'before' AS stage, * FROM before UNION ALL SELECT 'after', * FROM after) "
+    'SELECT stage, count(*) FILTER (WHERE "class" = 0) AS common, count(*) FILTER (WHERE "class" = 1) AS rare, '
+    'count(*) AS total, (count(*) FILTER (WHERE "class" = 0))::DOUBLE / greatest(count(*) FILTER '
+    '(WHERE "class" = 1), 1) AS ratio FROM s GROUP BY stage')
+
+# Test quotas: floor(n_c * n_test / n) per class, the rows still missing to the largest remainders.
+SPLIT_QUOTAS_SQL = (
+    f'WITH c AS (SELECT "class", count(*) AS n_c FROM ({CLEAN_FINITE_SQL}) GROUP BY "class"), '
+    "t AS (SELECT sum(n_c) AS n, ceil(0.2 * sum(n_c)) AS n_test FROM c), "
+    "f AS (SELECT c.*, n, n_test, floor(n_c * n_test / n) AS base, n_c * n_test / n - floor(n_c * n_test / n) AS frac "
+    "FROM c, t), r AS (SELECT *, row_number() OVER (ORDER BY frac DESC, \"class\") AS pos, "
+    "n_test - sum(base) OVER () AS left_over FROM f) "
+    'SELECT "class", n_c, (base + CASE WHEN pos <= left_over THEN 1 ELSE 0 END)::BIGINT AS quota FROM r')
+
+SPLIT_SUMMARY_SQL = (
+    f"WITH q AS ({SPLIT_QUOTAS_SQL}), s AS (SELECT sum(n_c - quota) AS train_rows, "
+    'sum(n_c - quota) FILTER (WHERE "class" = 1) AS train_rare, sum(n_c - quota) FILTER (WHERE "class" = 0) '
+    'AS train_common, sum(quota) AS test_rows, sum(quota) FILTER (WHERE "class" = 1) AS test_rare FROM q) '
+    "SELECT 'train' AS split, train_rows::BIGINT AS rows, coalesce(train_rare, 0)::BIGINT AS rare, "
+    "coalesce(train_rare, 0) / train_rows AS rare_share FROM s UNION ALL "
+    "SELECT 'test', test_rows::BIGINT, coalesce(test_rare, 0)::BIGINT, coalesce(test_rare, 0) / test_rows FROM s "
+    "UNION ALL SELECT 'train_smote', (train_rows + greatest(0, coalesce(train_common, 0) - coalesce(train_rare, 0)))"
+    "::BIGINT, (coalesce(train_rare, 0) + greatest(0, coalesce(train_common, 0) - coalesce(train_rare, 0)))::BIGINT, "
+    "(coalesce(train_rare, 0) + greatest(0, coalesce(train_common, 0) - coalesce(train_rare, 0))) / "
+    "(train_rows + greatest(0, coalesce(train_common, 0) - coalesce(train_rare, 0))) FROM s")
