@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rarebalance import schemas, workspace
 from rarebalance.operators.counts import stage_balance
 from rarebalance.operators.smote import smote
-from rarebalance.plans.common import clean_finite
+from rarebalance.plans.common import CLEAN_FINITE_SQL, clean_finite
 
 
 def smote_balanced(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -30,3 +30,13 @@ def balance_with_smote(spark: SparkSession, data_dir: str, seed: int = 42) -> Da
     return stage_balance({"before": before, "after": after}, schemas.LABEL, total="classes")
 
 
+
+
+# Reference SQL (DuckDB): the counts follow from the classes of the clean finite payments, since
+# SMOTE adds exactly max(0, common - rare) rows of class 1.
+BALANCE_WITH_SMOTE_SQL = (
+    f'WITH c AS (SELECT count(*) FILTER (WHERE "class" = 0) AS common, count(*) FILTER (WHERE "class" = 1) '
+    f"AS rare FROM ({CLEAN_FINITE_SQL})) "
+    "SELECT 'before' AS stage, common, rare, common + rare AS total, common::DOUBLE / greatest(rare, 1) AS ratio "
+    "FROM c UNION ALL SELECT 'after', common, greatest(rare, common), common + greatest(rare, common), "
+    "common::DOUBLE / greatest(greatest(rare, common), 1) FROM c")

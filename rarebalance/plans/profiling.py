@@ -190,14 +190,14 @@ BALANCE_TARGET_SQL = (
     f'count(*) FILTER (WHERE "class" = 1) AS rare FROM ({CLEAN_PAYMENTS_SQL}))')
 
 
-def _summary_sql(long: str, keys: str) -> str:
+def summary_sql(long: str, keys: str) -> str:
     return (f"SELECT {keys}, count(value) AS count, avg(value) AS mean, "
             f"CASE WHEN count(value) >= 2 THEN stddev_samp(value) END AS std, min(value) AS min, "
             f"quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50, "
             f"quantile_cont(value, 0.75) AS q75, max(value) AS max FROM ({long}) GROUP BY {keys}")
 
 
-CLASS_SUMMARY_SQL = _summary_sql(
+CLASS_SUMMARY_SQL = summary_sql(
     f'UNPIVOT (SELECT "class", {FEATURE_SQL} FROM ({CLEAN_PAYMENTS_SQL}) WHERE "class" IN (0, 1)) '
     f'ON {FEATURE_SQL} INTO NAME feature VALUE value', '"class", feature')
 
@@ -241,7 +241,7 @@ CAP_MAJORITY_SQL = (
     'SELECT * FROM (SELECT * FROM f WHERE "class" = 0 ORDER BY txn_id LIMIT 5000)')
 
 
-def _box_sql(long: str, keys: str) -> str:
+def box_sql(long: str, keys: str) -> str:
     return (f"WITH v AS ({long}), q AS (SELECT {keys}, quantile_cont(value, 0.25) AS q1, "
             f"quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3 FROM v GROUP BY {keys}) "
             f"SELECT {keys}, count(*) AS n, q1, median, q3, q3 - q1 AS iqr, "
@@ -251,7 +251,7 @@ def _box_sql(long: str, keys: str) -> str:
             f"FROM v JOIN q USING ({keys}) GROUP BY {keys}, q1, median, q3")
 
 
-BOX_STATS_SQL = _box_sql(f'SELECT "class", amount AS value FROM ({CAP_MAJORITY_SQL})', '"class"')
+BOX_STATS_SQL = box_sql(f'SELECT "class", amount AS value FROM ({CAP_MAJORITY_SQL})', '"class"')
 
 
 def correlation_sql(source: str, columns, keys: str = "", extra: str = "") -> str:

@@ -9,7 +9,7 @@ from rarebalance import schemas, workspace
 from rarebalance.operators import sampling as ops
 from rarebalance.operators.counts import stage_balance
 from rarebalance.operators.ordering import stratified_split as split_rows
-from rarebalance.plans.common import clean, generated, rare_clean
+from rarebalance.plans.common import CLEAN_PAYMENTS_SQL, FEATURE_SQL, clean, generated, quoted, rare_clean
 from rarebalance.sources.csv import write_csv
 from rarebalance.sources.tables import read_table
 
@@ -63,3 +63,27 @@ def detect_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     declared = [r[0] for r in catalog.filter(F.col("sdtype") == "id").select("column_name").collect()]
     columns = ["txn_id", *schemas.FEATURES, schemas.LABEL]
     return ops.semantic_types(rare_clean(spark, data_dir).select(columns), columns, declared)
+
+
+# Reference SQL (DuckDB) for the jobs above.
+
+APPEND_ROWS_SQL = (f"SELECT txn_id, NULL::BIGINT AS gen_row_id, {FEATURE_SQL}, \"class\" FROM ({CLEAN_PAYMENTS_SQL}) "
+                   f"UNION ALL SELECT NULL::BIGINT, gen_row_id, {FEATURE_SQL}, \"class\" FROM generated_txn")
+
+FORCE_LABEL_SQL = 'SELECT * REPLACE (1::INTEGER AS "class") FROM generated_txn'
+
+_META_COLUMNS = ["txn_id", *schemas.FEATURES, schemas.LABEL]
+
+DETECT_METADATA_SQL = (
+    f'WITH rare AS (SELECT * FROM ({CLEAN_PAYMENTS_SQL}) WHERE "class" = 1), '
+    "n AS (SELECT count(*) AS n FROM rare), "
+    f"long AS (SELECT column_name, value FROM (UNPIVOT (SELECT "
+    + ", ".join(f'CAST("{c}" AS DOUBLE) AS "{c}"' for c in _META_COLUMNS)
+    + f" FROM rare) ON {quoted(_META_COLUMNS)} INTO NAME column_name VALUE value)), "
+    "p AS (SELECT column_name, count(DISTINCT value) AS d, bool_and(value >= 0 AND value = floor(value) "
+    "AND abs(value) <> 'inf'::DOUBLE) AS whole FROM long GROUP BY column_name), "
+    f"cols AS (SELECT * FROM (VALUES {', '.join(chr(40) + repr(c) + chr(41) for c in _META_COLUMNS)}) t(column_name)) "
+    "SELECT cols.column_name, CASE WHEN c.sdtype = 'id' THEN 'id' "
+    "WHEN coalesce(p.whole, TRUE) AND coalesce(p.d, 0) <= least(10, n / 10) THEN 'categorical' "
+    "ELSE 'numerical' END AS sdtype FROM cols LEFT JOIN p USING (column_name) "
+    "LEFT JOIN feature_catalog c USING (column_name), n")
