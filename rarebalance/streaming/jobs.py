@@ -172,3 +172,15 @@ def stream_normalize_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """txn_export_raw normalised as it lands and appended to a CSV folder exactly once."""
     return normalize_export_stream(spark, file_glob(data_dir, "txn_export_raw"),
                                    workspace.output_path(spark, "stream_normalize_export"))
+
+
+# Reference SQL (DuckDB): once everything has arrived, each stream equals a batch query.
+
+STREAM_CLASS_COUNTS_SQL = 'SELECT "class", count(DISTINCT txn_id) AS payments FROM card_txn GROUP BY "class"'
+
+STREAM_HOURLY_CLASS_COUNTS_SQL = (
+    'WITH d AS (SELECT DISTINCT txn_id, "time", "class" FROM card_txn), '
+    'h AS (SELECT floor("time" / 3600)::INTEGER AS event_hour, count(*) AS payments, '
+    'count(*) FILTER (WHERE "class" = 1) AS fraud, count(*) FILTER (WHERE "class" IS NULL) AS unlabelled '
+    "FROM d GROUP BY ALL) SELECT *, CASE WHEN payments - unlabelled = 0 THEN NULL "
+    "ELSE fraud / (payments - unlabelled) END AS fraud_rate FROM h")
