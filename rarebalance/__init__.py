@@ -6,4 +6,10 @@ generated rows resemble real ones, and measures whether they help a classifier o
 Every operator takes and returns Spark DataFrames; only small statistics reach the driver.
 """
 
-__all__ = ["schemas", "workspace"]
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run inside Arrow batches are shipped with their code, so executors need not have
+# this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

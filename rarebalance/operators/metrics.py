@@ -51,6 +51,20 @@ def confusion_counts(entries: DataFrame) -> DataFrame:
         F.count_if((a == 1) & (p == 0)).alias("fn"), F.count_if((a == 1) & (p == 1)).alias("tp"))
 
 
+def confusion_from_scores(counts_by_score: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """tn, fp, fn, tp and n per model from counts per (model, score); predicted 1 when score > threshold.
+
+    The decision is a function of the score, so every metric can start from the one small table of
+    counts per distinct score, and the scan and join behind it run once.
+    """
+    hi = F.col("score") > F.lit(threshold)
+    pos, neg = F.col("pos"), F.col("neg")
+    return counts_by_score.groupBy("model").agg(
+        (F.sum(pos) + F.sum(neg)).alias("n"),
+        F.sum(F.when(~hi, neg).otherwise(0)).alias("tn"), F.sum(F.when(hi, neg).otherwise(0)).alias("fp"),
+        F.sum(F.when(~hi, pos).otherwise(0)).alias("fn"), F.sum(F.when(hi, pos).otherwise(0)).alias("tp"))
+
+
 def confusion_long(counts: DataFrame) -> DataFrame:
     """The four cells per model as (model, actual, predicted, count), empty cells included."""
     return counts.select("model", F.expr(
@@ -168,9 +182,9 @@ def classification_report(counts: DataFrame) -> DataFrame:
 
 def model_metrics(entries: DataFrame) -> DataFrame:
     """One row per model: n, the confusion counts, accuracy, precision, recall, F1 and ROC AUC."""
-    counts = binary_metrics(confusion_counts(entries))
-    auc = roc_auc(score_counts(entries))
-    return counts.join(auc, "model", "left")
+    by_score = score_counts(entries)
+    counts = binary_metrics(confusion_from_scores(by_score))
+    return counts.join(roc_auc(by_score), "model", "left")
 
 
 def comparison_table(metrics: DataFrame, decimals: int = 4) -> DataFrame:

@@ -26,12 +26,12 @@ def score_log_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries per model, actual and predicted class, all four cells included."""
-    return ops.confusion_long(ops.confusion_counts(entries(spark, data_dir)))
+    return ops.confusion_long(ops.confusion_from_scores(ops.score_counts(entries(spark, data_dir))))
 
 
 def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, precision, recall and F1 per logged model."""
-    return ops.binary_metrics(ops.confusion_counts(entries(spark, data_dir))).select(
+    return ops.binary_metrics(ops.confusion_from_scores(ops.score_counts(entries(spark, data_dir)))).select(
         "model", "accuracy", "precision", "recall", "f1")
 
 
@@ -52,7 +52,7 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class precision, recall, F1 and support with accuracy and averages, per logged model."""
-    return ops.classification_report(ops.confusion_counts(entries(spark, data_dir)))
+    return ops.classification_report(ops.confusion_from_scores(ops.score_counts(entries(spark, data_dir))))
 
 
 def comparison_table(spark: SparkSession, data_dir: str) -> DataFrame:
