@@ -33,12 +33,14 @@ def _cols(names: Sequence[str]) -> list[Column]:
 
 
 def seeded_positions(df: DataFrame, keys: Sequence[str | Column], seed: int, salt: str = "shuffle",
-                     position_col: str = "position", buckets: int = POSITION_BUCKETS) -> DataFrame:
+                     position_col: str = "position", buckets: int = POSITION_BUCKETS,
+                     rows: int | None = None) -> DataFrame:
     """Number the rows 0 ... n-1 in a seeded random order that depends only on the seed and keys.
 
     ``keys`` must identify rows uniquely. The order is by (hash of seed, salt and keys, keys). Rows
     are hashed into buckets, bucket sizes become offsets, and rows are ranked only within buckets,
     so no task holds more than one bucket. Partitioning and input order do not change the result.
+    ``rows``, when the caller already knows the row count, saves counting it again.
     """
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
     u = uniform(seed, salt, *key_cols)
@@ -46,7 +48,7 @@ def seeded_positions(df: DataFrame, keys: Sequence[str | Column], seed: int, sal
     for i, k in enumerate(key_cols):
         tagged = tagged.withColumn(f"_k{i}", k)
     order = ["_u", *[f"_k{i}" for i in range(len(key_cols))]]
-    if df.count() <= ONE_TASK_ROWS:
+    if (rows if rows is not None else df.count()) <= ONE_TASK_ROWS:
         # Few enough rows to number in one sorted task.
         ranked = tagged.withColumn(position_col, (F.row_number().over(Window.orderBy(*order)) - 1).cast("long"))
         return ranked.drop("_u", "_b", *[f"_k{i}" for i in range(len(key_cols))])

@@ -100,3 +100,30 @@ def test_balanced_dataset_keeps_every_row_once(spark, sf01):
     assert sorted(r.position for r in out.select("position").collect()) == list(range(n))
     assert out.filter("txn_id is not null").count() == common.clean(spark, sf01).count()
     assert out.filter("gen_row_id is not null and class = 1").count() == common.generated(spark, sf01).count()
+
+
+def test_approximate_neighbors_find_most_exact_ones(spark, data_root):
+    from rarebalance.operators.neighbors import approximate_neighbors, exact_neighbors
+    from rarebalance.operators.scaling import fit_scaler
+
+    df = common.clean_finite(spark, f"{data_root}/sf0.1")
+    scaled = fit_scaler(df, schemas.FEATURES).transform(df, schemas.FEATURES)
+    rare = scaled.filter("class = 1").select("txn_id", *schemas.FEATURES)
+    exact = {(r.txn_id, r.neighbor_txn_id): r.distance
+             for r in exact_neighbors(rare, "txn_id", schemas.FEATURES, block_rows=16).collect()}
+    approx = approximate_neighbors(rare, "txn_id", schemas.FEATURES, block_rows=16, num_tables=8).collect()
+    assert len({r.txn_id for r in approx}) == rare.count()
+    found = {(r.txn_id, r.neighbor_txn_id) for r in approx}
+    assert len(found & set(exact)) / len(exact) >= 0.5
+    for r in approx:
+        if (r.txn_id, r.neighbor_txn_id) in exact:
+            assert abs(exact[(r.txn_id, r.neighbor_txn_id)] - r.distance) < 1e-9
+
+
+def test_block_search_equals_single_block(spark, sf01):
+    from rarebalance.operators.neighbors import exact_neighbors
+
+    rare = common.clean_finite(spark, sf01).select("txn_id", *schemas.FEATURES)
+    one = exact_neighbors(rare, "txn_id", schemas.FEATURES, block_rows=100000).collect()
+    many = exact_neighbors(rare, "txn_id", schemas.FEATURES, block_rows=500).collect()
+    assert sorted(one) == sorted(many)
