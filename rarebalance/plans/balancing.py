@@ -24,7 +24,7 @@ def balance_with_smote(spark: SparkSession, data_dir: str, seed: int = 42) -> Da
     """
     before = workspace.materialize(clean_finite(spark, data_dir), "clean_finite")
     balanced = smote(before, seed=seed)
-    path = workspace.output_path(spark, "smote_balanced")
+    path = workspace.output_path(spark, "smote_balanced", data_dir)
     balanced.write.mode("overwrite").parquet(path)
     after = spark.read.parquet(path)
     return stage_balance({"before": before, "after": after}, schemas.LABEL, total="classes")

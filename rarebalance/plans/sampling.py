@@ -50,7 +50,7 @@ def balanced_dataset(spark: SparkSession, data_dir: str, seed: int = 42,
     merged = ops.append_rows(payments, delivered, APPEND_COLUMNS)
     table = ops.shuffle_positions(merged, ["txn_id", "gen_row_id"], seed).select("position", *APPEND_COLUMNS)
     table = workspace.materialize(table, "balanced_dataset")
-    path = output or workspace.output_path(spark, "balanced_dataset")
+    path = output or workspace.output_path(spark, "balanced_dataset", data_dir)
     write_csv(table, path)
     counts = stage_balance({"before": payments, "after": table})
     counts.write.mode("overwrite").parquet(path + "_counts")

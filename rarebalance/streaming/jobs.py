@@ -147,31 +147,33 @@ def normalize_export_stream(spark: SparkSession, source: str, output_dir: str,
 
 def stream_ingest_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """card_txn ingested as a stream and cleaned continuously; returns the current cleaned table."""
-    return ingest_clean(spark, file_glob(data_dir, "card_txn"), workspace.output_path(spark, "stream_clean"))
+    return ingest_clean(spark, file_glob(data_dir, "card_txn"),
+                        workspace.output_path(spark, "stream_clean", data_dir))
 
 
 def stream_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct payments per class label, kept current as card_txn streams in."""
-    return class_counts(spark, file_glob(data_dir, "card_txn"), workspace.output_path(spark, "stream_class_counts"))
+    return class_counts(spark, file_glob(data_dir, "card_txn"),
+                        workspace.output_path(spark, "stream_class_counts", data_dir))
 
 
 def stream_hourly_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments and fraud per event hour as card_txn streams in, rows up to 36 hours late."""
     return hourly_class_counts(spark, file_glob(data_dir, "card_txn"),
-                               workspace.output_path(spark, "stream_hourly_class_counts"))
+                               workspace.output_path(spark, "stream_hourly_class_counts", data_dir))
 
 
 def stream_score_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts per model as model_scores streams in, labelled from card_txn."""
     labels = spark.read.schema(schemas.CARD_TXN).parquet(f"{data_dir.rstrip('/')}/card_txn.parquet")
     return score_monitor(spark, file_glob(data_dir, "model_scores"), labels,
-                         workspace.output_path(spark, "stream_score_monitor"))
+                         workspace.output_path(spark, "stream_score_monitor", data_dir))
 
 
 def stream_normalize_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """txn_export_raw normalised as it lands and appended to a CSV folder exactly once."""
     return normalize_export_stream(spark, file_glob(data_dir, "txn_export_raw"),
-                                   workspace.output_path(spark, "stream_normalize_export"))
+                                   workspace.output_path(spark, "stream_normalize_export", data_dir))
 
 
 # Reference SQL (DuckDB): once everything has arrived, each stream equals a batch query.

@@ -8,7 +8,7 @@ made and registered as the checkpoint folder, since there the driver's disk is t
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
 
@@ -44,9 +44,16 @@ def output_root(spark: SparkSession) -> str:
     return checkpoint_dir(spark).rstrip("/") + "/rarebalance"
 
 
-def output_path(spark: SparkSession, name: str) -> str:
-    """Location of the named output table, replaced on every write."""
-    return f"{output_root(spark)}/{name}"
+def output_path(spark: SparkSession, name: str, scope: str | None = None) -> str:
+    """Location of the named output table, replaced on every write.
+
+    ``scope`` (usually the input folder) keeps outputs and stream checkpoints of different inputs
+    apart, so a stream over one folder never resumes from the state of another.
+    """
+    if scope is None:
+        return f"{output_root(spark)}/{name}"
+    tag = hashlib.sha1(scope.rstrip("/").encode()).hexdigest()[:12]
+    return f"{output_root(spark)}/{name}/{tag}"
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -65,11 +72,3 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local tests can inspect written folders."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
