@@ -1,6 +1,6 @@
 """Cleaning: missing values, repeated rows, number coercion and label casting.
 
-The order matters and follows the original workflow: drop incomplete rows, drop repeated rows,
+The order matters and is fixed: drop incomplete rows, drop repeated rows,
 coerce to numbers, fill what is still missing with 0, and cast the label. Each step is a narrow
 projection or filter except deduplication, which is one hash aggregate with map-side combining,
 so a payment re-sent very many times is collapsed before the shuffle.
@@ -174,14 +174,14 @@ def normalize_export(df: DataFrame, key_col: str = "record_no", target_col: str
 
 def preprocess_raw(df: DataFrame, key_col: str = "record_no", target_col: str = "target",
                    label_col: str = schemas.LABEL) -> DataFrame:
-    """Clean a raw text export in the original order.
+    """Clean a raw text export in a fixed order.
 
     1. Drop a record when any data cell is NULL or exactly a CSV reader's missing token.
     2. Keep one record per distinct text tuple of the data columns, the one with the smallest key.
     3. Parse numbers, failures becoming 0.
     4. Rename the label to ``label_col`` and truncate it toward zero to an int.
 
-    Records that become equal only after parsing both stay, as in the original workflow.
+    Records that become equal only after parsing both stay: deduplication compares the text as landed.
     """
     data = [c for c in df.columns if c != key_col]
     present = _all([_q(c).isNotNull() & ~_q(c).isin(MISSING_TOKENS) for c in data])

@@ -32,7 +32,7 @@ def balance_with_smote(spark: SparkSession, data_dir: str, seed: int = 42) -> Da
 
 
 
-# Reference SQL (DuckDB): the counts follow from the classes of the clean finite payments, since
+# Check SQL (DuckDB): the counts follow from the classes of the clean finite payments, since
 # SMOTE adds exactly max(0, common - rare) rows of class 1.
 BALANCE_WITH_SMOTE_SQL = (
     f'WITH c AS (SELECT count(*) FILTER (WHERE "class" = 0) AS common, count(*) FILTER (WHERE "class" = 1) '

@@ -36,7 +36,7 @@ def rare_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.filter(df[schemas.LABEL] == 1)
 
 
-# Reference SQL (DuckDB) over the stored tables, registered as views under their names.
+# The same results stated in DuckDB SQL over the stored tables, registered as views under their names.
 
 def quoted(columns) -> str:
     return ", ".join(f'"{c}"' for c in columns)

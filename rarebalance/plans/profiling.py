@@ -153,7 +153,7 @@ def approx_duplicate_rows(spark: SparkSession, data_dir: str, rsd: float = 0.005
                       (F.col("rows") - F.col("distinct_rows")).alias("duplicate_rows"))
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# The results of the jobs above stated in DuckDB SQL, used to check them.
 
 def _missing_cells(source_cols) -> str:
     parts = [f'CASE WHEN "{c}" IS NULL OR {nan_sql(chr(34) + c + chr(34))} THEN 1 ELSE 0 END'

@@ -65,7 +65,7 @@ def detect_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.semantic_types(rare_clean(spark, data_dir).select(columns), columns, declared)
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# The results of the jobs above stated in DuckDB SQL, used to check them.
 
 APPEND_ROWS_SQL = (f"SELECT txn_id, NULL::BIGINT AS gen_row_id, {FEATURE_SQL}, \"class\" FROM ({CLEAN_PAYMENTS_SQL}) "
                    f"UNION ALL SELECT NULL::BIGINT, gen_row_id, {FEATURE_SQL}, \"class\" FROM generated_txn")

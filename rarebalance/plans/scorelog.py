@@ -70,7 +70,7 @@ def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.best_model(_metrics(spark, data_dir))
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# The results of the jobs above stated in DuckDB SQL, used to check them.
 
 # Distinct scored entries labelled with their payment's class, and the prediction.
 ENTRIES_SQL = (

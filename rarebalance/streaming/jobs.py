@@ -176,7 +176,7 @@ def stream_normalize_export(spark: SparkSession, data_dir: str) -> DataFrame:
                                    workspace.output_path(spark, "stream_normalize_export", data_dir))
 
 
-# Reference SQL (DuckDB): once everything has arrived, each stream equals a batch query.
+# Check SQL (DuckDB): once everything has arrived, each stream equals a batch query.
 
 STREAM_CLASS_COUNTS_SQL = 'SELECT "class", count(DISTINCT txn_id) AS payments FROM card_txn GROUP BY "class"'
 

@@ -1,4 +1,4 @@
-"""Compare a Spark job's rows with DuckDB's rows for reference SQL over the same Parquet tables."""
+"""Compare a Spark job's rows with DuckDB's rows for equivalent SQL over the same Parquet tables."""
 
 from __future__ import annotations
 

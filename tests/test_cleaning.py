@@ -1,4 +1,4 @@
-"""Cleaning and loading jobs against reference SQL, plus small built cases with odd rows."""
+"""Cleaning and loading jobs against equivalent DuckDB SQL, plus small built cases with odd rows."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_duckdb_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, data_dir), data_dir, sql)
 

@@ -1,4 +1,4 @@
-"""Evaluation of logged models against reference SQL, plus a small golden case."""
+"""Evaluation of logged models against equivalent DuckDB SQL, plus a small golden case."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_duckdb_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     tol = 1e-3 if job is jobs.approx_roc_auc else 1e-9
     assert_same_rows(job(spark, data_dir), data_dir, sql, rel=1e-9, abs_tol=tol)
