@@ -24,14 +24,15 @@ METRICS = ["accuracy", "precision", "recall", "f1", "roc_auc"]
 def score_entries(scores: DataFrame, payments: DataFrame, label_col: str = "class") -> DataFrame:
     """Distinct scoring-log rows with a score, labelled from the payments table.
 
-    Entries whose payment is absent or whose label is not 0 or 1 are left out. Labels are reduced
-    to one row per txn_id before the join, so repeated payments cannot multiply entries. The join
-    shuffles both sides by txn_id, and the de-duplication that follows reuses that partitioning.
+    Entries whose payment is absent or whose label is not 0 or 1 are left out. Replays are removed
+    before the join, with map-side combining, and labels are reduced to one row per txn_id, so
+    neither side can multiply entries. A payment scored very often then only skews the join, which
+    adaptive execution splits, rather than a de-duplication that would inherit the join's keys.
     Returns model, txn_id, score, label and prediction (1 when score > 0.5).
     """
     labels = (payments.filter(F.col(label_col).isin(0, 1))
               .groupBy("txn_id").agg(F.min(label_col).alias("label")))
-    entries = scores.filter(F.col("score").isNotNull()).join(labels, "txn_id").dropDuplicates()
+    entries = scores.filter(F.col("score").isNotNull()).dropDuplicates().join(labels, "txn_id")
     return entries.select("model", "txn_id", "score", "label",
                           (F.col("score") > 0.5).cast("int").alias("prediction"))
 
