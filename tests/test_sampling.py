@@ -127,3 +127,33 @@ def test_block_search_equals_single_block(spark, sf01):
     one = exact_neighbors(rare, "txn_id", schemas.FEATURES, block_rows=100000).collect()
     many = exact_neighbors(rare, "txn_id", schemas.FEATURES, block_rows=500).collect()
     assert sorted(one) == sorted(many)
+
+
+def test_mixture_generator_keeps_range_and_quality(spark, data_root):
+    real = common.rare_clean(spark, f"{data_root}/sf0.1")
+    model = fit_copula(real, schemas.FEATURES, components=2, max_iter=50)
+    assert model.rows < 2 * 2 * 31 or model.weights is not None
+    samples = sample_copula(spark, model, 2000, seed=9)
+    pdf = samples.toPandas()
+    for c in schemas.FEATURES:
+        assert pdf[c].between(model.lo[c], model.hi[c]).all()
+    report = quality_report(real, samples.withColumn("batch_id", F.lit(0)), schemas.FEATURES, ["batch_id"]).first()
+    assert report.overall >= 0.75
+
+
+def test_mixture_sampling_on_clustered_rows(spark):
+    import numpy as np
+    from rarebalance.operators.synthesizer import CopulaModel
+
+    # Made-up scores from two clusters; a fitted mixture must reproduce both modes.
+    rng = np.random.default_rng(0)
+    a = rng.normal(-2.0, 0.3, size=(300, 2))
+    b = rng.normal(2.0, 0.3, size=(300, 2))
+    rows = [(float(x), float(y)) for x, y in np.vstack([a, b])]
+    df = spark.createDataFrame(rows, "x double, y double")
+    model = fit_copula(df, ["x", "y"], components=2, max_iter=100, seed=1)
+    assert isinstance(model, CopulaModel) and model.weights is not None
+    out = sample_copula(spark, model, 2000, seed=2).toPandas()
+    share_low = ((out.x < 0) & (out.y < 0)).mean()
+    share_high = ((out.x > 0) & (out.y > 0)).mean()
+    assert share_low > 0.35 and share_high > 0.35
