@@ -301,3 +301,61 @@ SPLIT_SUMMARY_SQL = (
     "::BIGINT, (coalesce(train_rare, 0) + greatest(0, coalesce(train_common, 0) - coalesce(train_rare, 0)))::BIGINT, "
     "(coalesce(train_rare, 0) + greatest(0, coalesce(train_common, 0) - coalesce(train_rare, 0))) / "
     "(train_rows + greatest(0, coalesce(train_common, 0) - coalesce(train_rare, 0))) FROM s")
+
+
+# Amount bands, in payment currency: a band holds amounts from its lower bound up to, not
+# including, the next band's lower bound; the last band is open.
+AMOUNT_BANDS = [0.0, 1.0, 10.0, 100.0, 1000.0]
+
+
+def fraud_rate_by_amount_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments, fraud payments and fraud rate of the clean payments per amount band.
+
+    Fraud concentrates on very small and on large amounts; this is the table behind that view.
+    Bands follow ``AMOUNT_BANDS``; infinite amounts fall in the last band, and only class 0 and 1
+    rows count.
+    """
+    df = clean(spark, data_dir).filter(F.col(schemas.LABEL).isin(0, 1))
+    band = F.lit(0)
+    for i, lower in enumerate(AMOUNT_BANDS[1:], start=1):
+        band = F.when(F.col("amount") >= lower, F.lit(i)).otherwise(band)
+    lows = F.array(*[F.lit(b) for b in AMOUNT_BANDS])
+    highs = F.array(*[F.lit(b) for b in AMOUNT_BANDS[1:]], F.lit(None).cast("double"))
+    counts = df.groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("payments"), F.count_if(F.col(schemas.LABEL) == 1).alias("fraud"))
+    return counts.select(
+        F.col("band").cast("int"), F.element_at(lows, F.col("band") + 1).alias("lower"),
+        F.element_at(highs, F.col("band") + 1).alias("upper"), "payments", "fraud",
+        (F.col("fraud") / F.col("payments")).alias("fraud_rate"))
+
+
+def card_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per card: distinct payments, fraud payments, re-sent copies and first and last payment time.
+
+    One card can hold a large share of all rows; the per-card aggregate combines map-side, so each
+    task sends one partial row per card it saw, not the card's rows.
+    """
+    raw = read_table(spark, data_dir, "card_txn")
+    per_payment = raw.groupBy("card_id", "txn_id").agg(
+        F.count(F.lit(1)).alias("_copies"), F.max(F.col(schemas.LABEL) == 1).alias("_fraud"),
+        F.min("time").alias("_time"))
+    return per_payment.groupBy("card_id").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count_if(F.col("_fraud")).alias("fraud"),
+        (F.sum("_copies") - F.count(F.lit(1))).alias("resent"),
+        F.min("_time").alias("first_time"), F.max("_time").alias("last_time"))
+
+
+FRAUD_RATE_BY_AMOUNT_BAND_SQL = (
+    'WITH c AS (SELECT CASE WHEN amount >= 1000 THEN 4 WHEN amount >= 100 THEN 3 WHEN amount >= 10 THEN 2 '
+    f'WHEN amount >= 1 THEN 1 ELSE 0 END AS band, "class" FROM ({CLEAN_PAYMENTS_SQL}) WHERE "class" IN (0, 1)) '
+    "SELECT band::INTEGER AS band, [0.0, 1.0, 10.0, 100.0, 1000.0][band + 1] AS lower, "
+    "[1.0, 10.0, 100.0, 1000.0, NULL][band + 1] AS upper, count(*) AS payments, "
+    'count(*) FILTER (WHERE "class" = 1) AS fraud, (count(*) FILTER (WHERE "class" = 1))::DOUBLE / count(*) '
+    "AS fraud_rate FROM c GROUP BY band")
+
+CARD_ACTIVITY_SQL = (
+    'WITH p AS (SELECT card_id, txn_id, count(*) AS copies, bool_or("class" = 1) AS fraud, min("time") AS t '
+    "FROM card_txn GROUP BY card_id, txn_id) SELECT card_id, count(*) AS payments, "
+    "count(*) FILTER (WHERE fraud) AS fraud, (sum(copies) - count(*))::BIGINT AS resent, "
+    "min(t) AS first_time, max(t) AS last_time FROM p GROUP BY card_id")

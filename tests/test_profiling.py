@@ -24,6 +24,8 @@ CASES = [
     (jobs.correlation_matrix, jobs.CORRELATION_MATRIX_SQL),
     (jobs.balance_before_after, jobs.BALANCE_BEFORE_AFTER_SQL),
     (jobs.split_summary, jobs.SPLIT_SUMMARY_SQL),
+    (jobs.fraud_rate_by_amount_band, jobs.FRAUD_RATE_BY_AMOUNT_BAND_SQL),
+    (jobs.card_activity, jobs.CARD_ACTIVITY_SQL),
 ]
 
 
