@@ -157,3 +157,36 @@ def test_mixture_sampling_on_clustered_rows(spark):
     share_low = ((out.x < 0) & (out.y < 0)).mean()
     share_high = ((out.x > 0) & (out.y > 0)).mean()
     assert share_low > 0.35 and share_high > 0.35
+
+
+def test_synthesize_balance_laws(spark, sf01):
+    from rarebalance.plans import synthesis
+
+    table = synthesis.synthesize_balance(spark, sf01, seed=11)
+    rows = table.toPandas()
+    clean = common.clean(spark, sf01).toPandas()
+    assert sorted(rows.position) == list(range(len(rows)))
+    real = rows[rows.txn_id.notna()].drop(columns="position").sort_values("txn_id").reset_index(drop=True)
+    expected = clean.sort_values("txn_id").reset_index(drop=True)
+    assert len(real) == len(expected)
+    assert (real[schemas.FEATURES].to_numpy() == expected[schemas.FEATURES].to_numpy()).all()
+    counts = rows.groupby("class").size()
+    assert counts[0] == counts[1]
+    synthetic = rows[rows.txn_id.isna()]
+    rare = clean[clean["class"] == 1]
+    assert (synthetic["class"] == 1).all()
+    for c in schemas.FEATURES:
+        finite = rare[c][np.isfinite(rare[c])]
+        assert synthetic[c].between(finite.min(), finite.max()).all()
+    again = synthesis.synthesize_balance(spark, sf01, seed=11).toPandas()
+    assert sorted(map(tuple, again.fillna(-1).to_numpy())) == sorted(map(tuple, rows.fillna(-1).to_numpy()))
+
+
+def test_fitted_marginals_are_monotone(spark, sf01):
+    from rarebalance.plans import synthesis
+
+    knots = synthesis.fit_synthesizer(spark, sf01).toPandas()
+    for _, part in knots.groupby("column_name"):
+        part = part.sort_values("knot")
+        assert part.value.is_monotonic_increasing and part.probability.is_monotonic_increasing
+        assert part.value.iloc[0] == part.lo.iloc[0] and part.value.iloc[-1] == part.hi.iloc[-1]
