@@ -123,10 +123,11 @@ def test_approximate_neighbors_find_most_exact_ones(spark, data_root):
 def test_block_search_equals_single_block(spark, sf01):
     from rarebalance.operators.neighbors import exact_neighbors
 
-    rare = common.clean_finite(spark, sf01).select("txn_id", *schemas.FEATURES)
+    rare = common.clean_finite(spark, sf01).filter("class = 1").select("txn_id", *schemas.FEATURES)
     one = exact_neighbors(rare, "txn_id", schemas.FEATURES, block_rows=100000).collect()
-    many = exact_neighbors(rare, "txn_id", schemas.FEATURES, block_rows=500).collect()
+    many = exact_neighbors(rare, "txn_id", schemas.FEATURES, block_rows=3).collect()
     assert sorted(one) == sorted(many)
+    assert len(one) == 5 * rare.count()
 
 
 def test_mixture_generator_keeps_range_and_quality(spark, data_root):
