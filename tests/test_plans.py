@@ -70,3 +70,13 @@ def test_declared_types_are_enforced(spark, sf01):
     df = common.payments(spark, sf01)
     assert [f.dataType.simpleString() for f in df.schema.fields] == \
         [f.dataType.simpleString() for f in schemas.CARD_TXN.fields]
+
+
+def test_command_line_finds_jobs():
+    from rarebalance.__main__ import find_job
+    from rarebalance.streaming import jobs as streaming
+
+    assert find_job("balance_with_smote").__name__ == "balance_with_smote"
+    assert find_job("stream_class_counts") is streaming.stream_class_counts
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
