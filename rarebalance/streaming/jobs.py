@@ -10,7 +10,7 @@ from rarebalance import schemas, workspace
 from rarebalance.operators.clean import complete, normalize_export
 from rarebalance.sources.csv import read_csv_table
 from rarebalance.sources.tables import require_columns
-from rarebalance.streaming.changelog import batch_writer, changes
+from rarebalance.streaming.changelog import COMPACT_AFTER, batch_writer, current
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -50,7 +50,7 @@ def _run(df: DataFrame, table_dir: str, mode: str = "update") -> None:
 
 
 def ingest_clean(spark: SparkSession, source: str, table_dir: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, compact_after: int = COMPACT_AFTER) -> DataFrame:
     """Clean payments continuously: complete rows only, one per distinct data row, smallest txn_id.
 
     State holds the smallest id per data row; every batch emits the rows whose id appeared or fell,
@@ -61,25 +61,30 @@ def ingest_clean(spark: SparkSession, source: str, table_dir: str,
     data = schemas.DATA_COLUMNS
     cleaned = stream.filter(complete(stream, data)).groupBy(*data).agg(F.min("txn_id").alias("txn_id"))
     _run(cleaned, table_dir)
-    log = changes(spark, f"{table_dir}/changes",
-                  T.StructType([*[f for f in schemas.CARD_TXN.fields if f.name in data],
-                                T.StructField("txn_id", T.LongType())]))
-    return log.groupBy(*data).agg(F.min("txn_id").alias("txn_id")).select("txn_id", *data)
+    schema = T.StructType([*[f for f in schemas.CARD_TXN.fields if f.name in data],
+                           T.StructField("txn_id", T.LongType())])
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*data).agg(F.min("txn_id").alias("txn_id"))
+
+    return current(spark, table_dir, schema, fold, compact_after).select("txn_id", *data)
 
 
 def class_counts(spark: SparkSession, source: str, table_dir: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, compact_after: int = COMPACT_AFTER) -> DataFrame:
     """Running count of distinct payments per class label (NULL its own label)."""
     _prepare(spark)
     stream = _source(spark, source, schemas.CARD_TXN, ["txn_id", schemas.LABEL], max_files_per_trigger)
     counts = stream.dropDuplicates(["txn_id"]).groupBy(schemas.LABEL).agg(F.count(F.lit(1)).alias("payments"))
     _run(counts, table_dir)
-    log = changes(spark, f"{table_dir}/changes", "class int, payments long")
-    return log.groupBy(schemas.LABEL).agg(F.max("payments").alias("payments"))
+    return current(spark, table_dir, "class int, payments long",
+                   lambda rows: rows.groupBy(schemas.LABEL).agg(F.max("payments").alias("payments")),
+                   compact_after)
 
 
 def hourly_class_counts(spark: SparkSession, source: str, table_dir: str,
-                        max_files_per_trigger: int | None = None, lateness: str = LATENESS) -> DataFrame:
+                        max_files_per_trigger: int | None = None, lateness: str = LATENESS,
+                        compact_after: int = COMPACT_AFTER) -> DataFrame:
     """Payments, fraud and unlabelled payments per hour of event time, rows up to ``lateness`` late.
 
     The watermark bounds both the de-duplication state and the open hourly windows.
@@ -95,8 +100,9 @@ def hourly_class_counts(spark: SparkSession, source: str, table_dir: str,
     hourly = hourly.select((F.unix_seconds(F.col("_w.start")) / 3600).cast("int").alias("event_hour"),
                            "payments", "fraud", "unlabelled")
     _run(hourly, table_dir)
-    log = changes(spark, f"{table_dir}/changes", "event_hour int, payments long, fraud long, unlabelled long")
-    final = log.groupBy("event_hour").agg(*[F.max(c).alias(c) for c in ("payments", "fraud", "unlabelled")])
+    final = current(spark, table_dir, "event_hour int, payments long, fraud long, unlabelled long",
+                    lambda rows: rows.groupBy("event_hour").agg(
+                        *[F.max(c).alias(c) for c in ("payments", "fraud", "unlabelled")]), compact_after)
     labelled = F.col("payments") - F.col("unlabelled")
     return final.select("event_hour", "payments", "fraud", "unlabelled",
                         F.when(labelled == 0, F.lit(None).cast("double"))
@@ -104,7 +110,7 @@ def hourly_class_counts(spark: SparkSession, source: str, table_dir: str,
 
 
 def score_monitor(spark: SparkSession, source: str, labels: DataFrame, table_dir: str,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None, compact_after: int = COMPACT_AFTER) -> DataFrame:
     """Confusion counts per model as scoring-log entries arrive; labels come from the payments table.
 
     Replayed entries (same score_id) count once; entries without a score or a 0/1 label are left out.
@@ -118,8 +124,9 @@ def score_monitor(spark: SparkSession, source: str, labels: DataFrame, table_dir
     counts = scored.groupBy("model", "actual", (F.col("score") > 0.5).cast("int").alias("predicted")) \
         .agg(F.count(F.lit(1)).alias("count"))
     _run(counts, table_dir)
-    log = changes(spark, f"{table_dir}/changes", "model string, actual int, predicted int, count long")
-    final = log.groupBy("model", "actual", "predicted").agg(F.max("count").alias("count"))
+    final = current(spark, table_dir, "model string, actual int, predicted int, count long",
+                    lambda rows: rows.groupBy("model", "actual", "predicted").agg(F.max("count").alias("count")),
+                    compact_after)
     cells = F.expr("stack(4, 0, 0, 0, 1, 1, 0, 1, 1) as (actual, predicted)")
     grid = final.select("model").distinct().select("model", cells)
     return grid.join(final, ["model", "actual", "predicted"], "left").select(

@@ -88,3 +88,20 @@ def test_normalize_stream_writes_each_record_once(spark, sf01):
     expected = cleaning.normalize_export(spark, sf01, output=tempfile.mkdtemp() + "/csv")
     assert got.count() == expected.count() == got.select("record_no").distinct().count()
     assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_compacted_reads_equal_full_folds(spark, sf01):
+    folder, staged = _land_in_slices(spark, sf01, "card_txn", "ingested_at", 4)
+    table = tempfile.mkdtemp(prefix="stream-compact-")
+    for i in (1, 2):
+        _release(staged, folder, i)
+    first = jobs.ingest_clean(spark, folder, table, max_files_per_trigger=1, compact_after=1)
+    first.count()
+    assert os.path.isdir(os.path.join(table, "snapshots"))
+    for i in (3, 4):
+        _release(staged, folder, i)
+    final = jobs.ingest_clean(spark, folder, table, max_files_per_trigger=1, compact_after=1)
+    expected = common.clean(spark, sf01)
+    assert sorted(final.collect()) == sorted(expected.select(*final.columns).collect())
+    again = jobs.ingest_clean(spark, folder, table, compact_after=1)
+    assert sorted(again.collect()) == sorted(final.collect())
