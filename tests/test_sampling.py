@@ -191,3 +191,21 @@ def test_fitted_marginals_are_monotone(spark, sf01):
         part = part.sort_values("knot")
         assert part.value.is_monotonic_increasing and part.probability.is_monotonic_increasing
         assert part.value.iloc[0] == part.lo.iloc[0] and part.value.iloc[-1] == part.hi.iloc[-1]
+
+
+def test_block_top_k_matches_brute_force_with_ties():
+    import pandas as pd
+
+    from rarebalance.operators.neighbors import _block_top_k
+
+    rng = np.random.default_rng(0)
+    # Made-up points on a coarse grid, so that many distances tie and ids must break the ties.
+    pts = rng.integers(0, 3, size=(60, 2)).astype(float)
+    ids = rng.permutation(1000)[:60].astype(np.int64)
+    df = pd.DataFrame({"_id": ids, "a": pts[:, 0], "b": pts[:, 1]})
+    got = _block_top_k(5, ["a", "b"])(df, df)
+    for i in range(60):
+        d = np.round(np.sqrt(((pts - pts[i]) ** 2).sum(1)), 9)
+        expected = sorted((d[j], ids[j]) for j in range(60) if j != i)[:5]
+        mine = got[got.qid == ids[i]].sort_values(["distance", "nid"])
+        assert list(zip(mine.distance, mine.nid)) == expected
