@@ -42,10 +42,23 @@ def _source(spark: SparkSession, path: str, schema: T.StructType, required,
     return reader.parquet(path)
 
 
-def _run(df: DataFrame, table_dir: str, mode: str = "update") -> None:
-    query = (df.writeStream.outputMode(mode).foreachBatch(batch_writer(f"{table_dir}/changes"))
-             .option("checkpointLocation", f"{table_dir}/_checkpoint")
-             .trigger(availableNow=True).start())
+def _run(df: DataFrame, table_dir: str, mode: str = "update", state_partitions: int | None = None) -> None:
+    """Run the stream until the landed input is consumed, keeping state under ``table_dir``.
+
+    A stateful stream fixes its number of state partitions when it first starts (the checkpoint
+    keeps it across restarts). It is sized here for the state, by default the cluster's
+    parallelism, rather than inherited from the batch shuffle setting.
+    """
+    spark = df.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        query = (df.writeStream.outputMode(mode).foreachBatch(batch_writer(f"{table_dir}/changes"))
+                 .option("checkpointLocation", f"{table_dir}/_checkpoint")
+                 .trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(key, previous)
     query.awaitTermination()
 
 
