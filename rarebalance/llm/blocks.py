@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Text bytes that one block holds at most, unless a single text is longer.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20
+#: The same for blocks that look up keys: larger ones ask less often for the same key.
+EXCHANGE_BYTES = 32 << 20
 
 _MESSAGES = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("asks", pa.bool_()), ("body", pa.binary())])
 
@@ -34,15 +36,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def blocks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[tuple[int, pa.RecordBatch]]:
+def blocks(batches: Iterator[pa.RecordBatch], most: int = BLOCK_BYTES) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Number the blocks of a task. A recomputed task numbers the same rows alike."""
     first, k = TaskContext.get().partitionId() << 32, 0
     for batch in batches:
-        sizes = np.cumsum(np.diff(_offsets(batch.column(text))))
+        sizes = np.cumsum(np.diff(_offsets(batch.column("text"))))
         start = 0
         while start < batch.num_rows:
             before = sizes[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(sizes, before + BLOCK_BYTES, side="right")))
+            end = max(start + 1, int(np.searchsorted(sizes, before + most, side="right")))
             yield first + k, batch.slice(start, end - start)
             start, k = end, k + 1
 
@@ -72,6 +74,20 @@ def unpack(body: bytes) -> list:
     ]
 
 
+def bucket_ends(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Where each bucket but the last ends among sorted 64-bit keys."""
+    return np.searchsorted((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets - 1), side="right")
+
+
+def steps(keys: np.ndarray) -> np.ndarray:
+    """Differences of sorted keys, which pack well; :func:`from_steps` undoes it."""
+    return np.diff(keys, prepend=np.uint64(0))
+
+
+def from_steps(differences: np.ndarray) -> np.ndarray:
+    return np.cumsum(differences, dtype=np.uint64)
+
+
 def exchange(
     docs: DataFrame,
     ask: Callable[[pa.RecordBatch, int], tuple[bytes, dict[int, bytes]]],
@@ -89,7 +105,7 @@ def exchange(
     count = 2 * shuffle_partitions(docs.sparkSession)
 
     def questions(batches):
-        for block, batch in blocks(batches):
+        for block, batch in blocks(batches, EXCHANGE_BYTES):
             kept, asked = ask(batch, count)
             rows = [(block, block % count, False, kept), *((block, b, True, body) for b, body in sorted(asked.items()))]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _MESSAGES.types)], schema=_MESSAGES)

@@ -69,6 +69,7 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
         slot_of = slots.setdefault
         codes = [np.array([slot_of(w, len(slots)) for w in words_of(text)], np.uint32) for text in batch["text"].to_pylist()]
         words = [w.encode() for w in slots]
+        slots.clear()
         sizes = np.array([len(c) for c in codes], np.int64)
         codes = np.concatenate([*codes, np.zeros(0, np.uint32)])
         common = np.argsort(-np.bincount(codes, minlength=len(words)), kind="stable")  # small codes for frequent words
