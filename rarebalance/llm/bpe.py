@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding of whole corpora.
 
-Texts are cut into words, and each distinct word of the corpus is encoded once, in the bucket that
+Texts are cut into pre-tokens, and each distinct one of the corpus is encoded once, in the bucket that
 owns it (see :mod:`rarebalance.llm.blocks`). The ids travel back to the blocks that hold
 the word and are laid out by position. Decoding looks ids up in the token-byte table, whose size is
 that of the vocabulary.
@@ -26,7 +26,6 @@ from rarebalance.llm.blocks import exchange, pack, read_documents, texts_of, unp
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _MATCHES = regex.compile(PATTERN.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")).findall
-_ADJOINING = regex.compile(r"\s | \s|\A\s|\s\Z").search
 
 
 def read_ranks(path: str) -> bytes:
@@ -48,26 +47,16 @@ def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
 
 
-def words_of(text: str) -> list[str]:
-    """Pieces of a text that encode on their own: cut before each space, or else by the pattern.
-
-    No match of the pattern reaches over a space that stands between two other characters. Where
-    white space adjoins white space, what a match takes depends on both sides.
-    """
-    if "\0" in text or _ADJOINING(text):
-        return _MATCHES(text)
-    return text.replace(" ", "\0 ").split("\0") if text else []
-
-
 def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every text: ``doc_id``, ``ids`` (array of int), one row per input row.
 
     Null and empty texts get no ids; repeated rows and null ids are kept as they are.
     """
+
     def ask(batch, buckets):
         slots: dict[str, int] = {}
         slot_of = slots.setdefault
-        codes = [np.array([slot_of(w, len(slots)) for w in words_of(text)], np.uint32) for text in batch["text"].to_pylist()]
+        codes = [np.array([slot_of(w, len(slots)) for w in _MATCHES(text)], np.uint32) for text in batch["text"].to_pylist()]
         words = [w.encode() for w in slots]
         slots.clear()
         sizes = np.array([len(c) for c in codes], np.int64)
@@ -105,11 +94,15 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
         parts = [unpack(a) for a in answers]
         lengths = np.concatenate([p[0] for p in parts]).astype(np.int64) if parts else np.zeros(0, np.int64)
         ids = np.concatenate([p[1] for p in parts]) if parts else np.zeros(0, np.uint32)
-        starts, codes = np.cumsum(lengths) - lengths, place[codes]
-        used = lengths[codes]
-        ends = np.concatenate([[0], np.cumsum(used)])[np.concatenate([[0], np.cumsum(sizes)])]
-        values = ids[gather(starts[codes], used)].astype(np.int32)
-        return pa.table({"doc_id": doc_ids, "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))})
+        starts = np.cumsum(lengths) - lengths
+        ends = np.cumsum(sizes)
+        values, offsets = [], [0]
+        for start, end in zip(ends - sizes, ends):  # one text at a time, as the indexes take more room than the ids
+            words = place[codes[start:end]]
+            values.append(ids[gather(starts[words], lengths[words])].astype(np.int32))
+            offsets.append(offsets[-1] + len(values[-1]))
+        values = np.concatenate(values)
+        return pa.table({"doc_id": doc_ids, "ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))})
 
     return exchange(texts_of(docs, id_col, text_col), ask, answer, merge, "doc_id long, ids array<int>")
 

@@ -191,26 +191,19 @@ def link_similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, id_co
     sets = materialize(texts.join(nodes, "doc_id").mapInArrow(listed, "node long, shingles array<long>"), "shingle-sets")
 
     links, parts = None, nodes.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
-    turn, all_pairs = 0, False
-    while True:
+    for all_pairs in (False, True):
         held = index.join(parts, "node")
-        if all_pairs:
+        if all_pairs:  # most entries lie within one component by now
             other = held.select("entry", F.col("node").alias("hub"), F.col("component").alias("hub_component"))
             pairs = held.join(other, "entry").where("component < hub_component")
         else:
-            by = F.xxhash64("node", F.lit(turn))
-            hubs = held.groupBy("entry").agg(F.min_by(F.struct("node", "component"), by).alias("h"))
-            pairs = held.join(hubs.select("entry", F.col("h.node").alias("hub"), F.col("h.component").alias("hub_component")), "entry").where("component <> hub_component")
+            hubs = held.groupBy("entry").agg(F.min("node").alias("hub"))
+            pairs = held.join(hubs, "entry").where("node <> hub")
         pairs = pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
         found = materialize(_similar(pairs, sets, percent), "similar-pairs")
-        grown = not found.isEmpty()
-        if grown:
-            links = found if links is None else links.union(found)
-            components = connected_components(links)
-            parts = materialize(nodes.select(F.col("doc_id").alias("node")).join(components, "node", "left").select("node", F.coalesce("component", "node").alias("component")), "components")
-        if all_pairs:
-            break
-        all_pairs, turn = not grown, turn + 1
+        links = links.union(found) if links else found
+        components = connected_components(links)
+        parts = materialize(nodes.select(F.col("doc_id").alias("node")).join(components, "node", "left").select("node", F.coalesce("component", "node").alias("component")), "components")
     component = F.coalesce("component", "node", "doc_id").alias("component_id")
     return members.join(first, "digest", "left").join(parts, "node", "left").select("doc_id", "n_shingles", component)
 

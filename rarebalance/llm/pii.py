@@ -151,9 +151,9 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
 
 
 def replace_entities(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``text`` with surrogates, and ``n_replaced`` for every row.
+    """All rows and columns of ``docs`` with surrogates in the text, and ``n_replaced``.
 
-    Null texts come back empty; rows without entities come back unchanged, repeated rows alike.
+    Null texts stay null; rows without entities come back unchanged, repeated rows alike.
     """
     texts = texts_of(docs, id_col, text_col)
 
@@ -180,16 +180,20 @@ def replace_entities(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_c
             for text, edits in zip(batch["text"].to_pylist(), batch["edits"].to_pylist()):
                 parts, at, n = [], 0, 0
                 for e in edits or ():
-                    if e["start"] >= at and text[e["start"] : e["end"]] == e["original"]:  # rows may share an id
+                    if e["start"] >= at and text and text[e["start"] : e["end"]] == e["original"]:  # rows may share an id
                         parts += [text[at : e["start"]], in_notation(e["kind"], e["original"], e["surrogate"])]
                         at, n = e["end"], n + 1
-                out.append("".join([*parts, text[at:]]))
+                out.append("".join([*parts, text[at:]]) if n else text)
                 counts.append(n)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(out, pa.string()), pa.array(counts, pa.int64())], ["doc_id", "text", "n_replaced"])
+            yield pa.RecordBatch.from_arrays([batch["rest"], pa.array(out, pa.string()), pa.array(counts, pa.int64())], ["rest", "text", "n_replaced"])
 
-    return texts.join(edits, "doc_id", "left").mapInArrow(edited, "doc_id long, text string, n_replaced long")
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.struct(*(c for c in docs.columns if c != text_col)).alias("rest"))
+    rest = rows.schema["rest"].dataType.simpleString()
+    return rows.join(edits, "doc_id", "left").select("rest", "text", "edits").mapInArrow(edited, f"rest {rest}, text string, n_replaced long").select(
+        *(F.col("text").alias(c) if c == text_col else F.col("rest")[c].alias(c) for c in docs.columns), "n_replaced"
+    )
 
 
 def replace_in_stored_documents(spark: SparkSession, data_dir: str, key: bytes = b"surrogates") -> DataFrame:
     """All stored documents with their personal data replaced."""
-    return replace_entities(read_documents(spark, data_dir), key)
+    return replace_entities(read_documents(spark, data_dir).select("doc_id", "text"), key)
