@@ -29,6 +29,8 @@ from rarebalance.workspace import materialize
 
 #: Documents that share an index entry beyond which it counts as common.
 COMMON = 16
+#: Bits of an index entry that count. Entries that meet by chance only cost a comparison.
+_ENTRY_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 #: Weight of an index entry that says little, in rows.
 _IDLE_COST = 1000
 _MIX = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3], np.uint64)
@@ -105,7 +107,8 @@ def signatures(shingles: np.ndarray, band: int, percent: int) -> tuple[np.ndarra
             parts.append(np.repeat(sums, sizes) - values)
             places.append(segment)
         sums, which, spare = np.concatenate(parts), np.concatenate(places), 0
-    return _scramble(sums + which.astype(np.uint64) * _MIX[0] + np.full(1, band, np.uint64) * _MIX[4]), spare
+    entries = _scramble(sums + which.astype(np.uint64) * _MIX[0] + np.full(1, band, np.uint64) * _MIX[4])
+    return entries & _ENTRY_BITS, spare
 
 
 def _index(texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -153,6 +156,14 @@ def _index(texts: DataFrame, width: int, percent: int) -> DataFrame:
     )
 
 
+def _sharing(pairs: DataFrame, index: DataFrame) -> DataFrame:
+    """The pairs that share as many entries of a band as similar sets must: one more than either could spare."""
+    held = index.groupBy("node", "band").agg(F.collect_list("entry").alias("entries"), F.min("spare").alias("spare"))
+    left, right = (held.select(F.col("node").alias(x), "band", F.col("entries").alias(f"of_{x}"), F.col("spare").alias(f"spare_{x}")) for x in "ab")
+    enough = F.size(F.array_intersect("of_a", "of_b")) > F.least("spare_a", "spare_b")
+    return pairs.join(left, ["a", "band"]).join(right, ["b", "band"]).where(enough).select("a", "b").distinct()
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets are similar enough."""
     left, right = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
@@ -186,7 +197,9 @@ def link_similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, id_co
     # Copies follow their first document; common entries go where enough others are left.
     index = _index(texts, width, percent).join(first.select("node"), "node", "left_semi")
     common = F.count_if(F.col("holders") > COMMON).over(Window.partitionBy("node", "band"))
-    index = materialize(index.withColumn("common", common).where((F.col("holders") <= COMMON) | (F.col("common") > F.col("spare"))).select("entry", "node"), "shingle-index")
+    index = index.withColumn("common", common).withColumn("dropped", F.col("common") <= F.col("spare"))
+    left = F.when(F.col("dropped"), F.col("spare") - F.col("common")).otherwise(F.col("spare")).alias("spare")
+    index = materialize(index.where(~F.col("dropped") | (F.col("holders") <= COMMON)).select("entry", "node", "band", left), "shingle-index")
     nodes = index.select(F.col("node").alias("doc_id")).distinct()
     sets = materialize(texts.join(nodes, "doc_id").mapInArrow(listed, "node long, shingles array<long>"), "shingle-sets")
 
@@ -199,8 +212,8 @@ def link_similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, id_co
         else:
             hubs = held.groupBy("entry").agg(F.min("node").alias("hub"))
             pairs = held.join(hubs, "entry").where("node <> hub")
-        pairs = pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-        found = materialize(_similar(pairs, sets, percent), "similar-pairs")
+        pairs = pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"), held["band"]).distinct()
+        found = materialize(_similar(_sharing(pairs, index), sets, percent), "similar-pairs")
         links = links.union(found) if links else found
         components = connected_components(links)
         parts = materialize(nodes.select(F.col("doc_id").alias("node")).join(components, "node", "left").select("node", F.coalesce("component", "node").alias("component")), "components")
