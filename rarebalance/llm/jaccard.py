@@ -210,9 +210,12 @@ def link_similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, id_co
             other = held.select("entry", F.col("node").alias("hub"), F.col("component").alias("hub_component"))
             pairs = held.join(other, "entry").where("component < hub_component")
         else:
-            hubs = held.groupBy("entry").agg(F.min("node").alias("hub"))
-            pairs = held.join(hubs, "entry").where("node <> hub")
-        pairs = pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"), held["band"]).distinct()
+            # A few hubs for each document, however many entries it shares with its copies.
+            by = F.xxhash64("node")
+            hubs = held.groupBy("entry").agg(F.min("node").alias("x"), F.min_by("node", by).alias("y"))
+            chosen = F.array_distinct(F.array(*(of(c) for c in "xy" for of in (F.min, F.max))))
+            pairs = held.join(hubs, "entry").groupBy("node", "band").agg(chosen.alias("hubs")).select("node", "band", F.explode("hubs").alias("hub")).where("node <> hub")
+        pairs = pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"), "band").distinct()
         found = materialize(_similar(_sharing(pairs, index), sets, percent), "similar-pairs")
         links = links.union(found) if links else found
         components = connected_components(links)
