@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with at least one digit overall, optional fraction,
 # optional exponent. Java's parser also accepts forms such as "1d" or "0x1p3"; the guard rejects them.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Infinity spelled "inf" or "infinity" in any letter case, with an optional sign.
-INFINITY_PATTERN = r"^[+-]?(inf|infinity)$"
+INFINITY_PATTERN = r"\A[+-]?(inf|infinity)\z"
 
 # Text a CSV reader treats as a missing value when it is the whole cell, exactly as written.
 MISSING_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan",

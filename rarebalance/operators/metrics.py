@@ -101,18 +101,29 @@ def roc_auc(counts_by_score: DataFrame) -> DataFrame:
         F.sum("pos").alias("_p"), F.sum("neg").alias("_n"),
         F.sum(F.col("pos") * (below + F.col("neg") / 2.0)).alias("_area")
     ).select("model", F.when((F.col("_p") == 0) | (F.col("_n") == 0), F.lit(None).cast("double"))
-             .otherwise(F.col("_area") / (F.col("_p") * F.col("_n"))).alias("roc_auc"))
+             .otherwise(F.col("_area") / (F.col("_p").cast("double") * F.col("_n"))).alias("roc_auc"))
 
 
-def approx_roc_auc(entries: DataFrame, bins: int = 100_000) -> DataFrame:
-    """ROC AUC per model from scores in [0, 1] binned into ``bins`` equal bins.
+def approx_roc_auc(entries: DataFrame, bins: int = 1024) -> DataFrame:
+    """ROC AUC per model from scores binned at about ``bins`` quantiles of the class-0 scores.
 
-    Pairs within one bin count one half, so the error is at most half the share of positive and
-    negative pairs that share a bin. Each model has at most ``bins`` + 1 rows to order, whatever the
-    size of the log.
+    Pairs within one bin count one half, so the error is at most half the largest share of class-0
+    scores inside a bin: about half of 1 / ``bins``, however closely the scores are packed. A score
+    that is itself a cut has a bin of its own, so ties stay exact.
     """
-    binned = entries.withColumn("score", F.floor(F.col("score") * bins).cast("long"))
-    return roc_auc(score_counts(binned))
+    step = 32  # cuts are searched in two steps of about this many
+    probs = [i / bins for i in range(bins + 1)]
+    cuts = entries.groupBy("model").agg(
+        F.array_sort(F.array_distinct(F.coalesce(
+            F.percentile_approx(F.when(F.col("label") == 0, F.col("score")), probs, 10 * bins),
+            F.array().cast("array<double>")))).alias("_cuts"))
+    cuts = cuts.withColumn("_every", F.filter("_cuts", lambda c, i: i % step == step - 1))
+    score = F.col("score")
+    coarse = step * F.size(F.filter("_every", lambda c: c < score))
+    below = coarse + F.size(F.filter(F.slice("_cuts", coarse + 1, F.lit(step)), lambda c: c < score))
+    is_cut = F.coalesce(F.get("_cuts", below) == score, F.lit(False)).cast("long")
+    binned = entries.join(cuts, "model").withColumn("score", 2 * below.cast("long") + is_cut)
+    return roc_auc(score_counts(binned.drop("_cuts", "_every")))
 
 
 def roc_curve(counts_by_score: DataFrame) -> DataFrame:

@@ -14,9 +14,6 @@ from rarebalance.streaming.changelog import COMPACT_AFTER, batch_writer, current
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# Rows may reach the stream up to this long after their event time and still be counted.
-LATENESS = "36 hours"
-
 
 def file_glob(data_dir: str, name: str) -> str:
     """A glob that matches exactly ``<data_dir>/<name>.parquet``, usable as a streaming file source."""
@@ -96,22 +93,19 @@ def class_counts(spark: SparkSession, source: str, table_dir: str,
 
 
 def hourly_class_counts(spark: SparkSession, source: str, table_dir: str,
-                        max_files_per_trigger: int | None = None, lateness: str = LATENESS,
-                        compact_after: int = COMPACT_AFTER) -> DataFrame:
-    """Payments, fraud and unlabelled payments per hour of event time, rows up to ``lateness`` late.
+                        max_files_per_trigger: int | None = None, compact_after: int = COMPACT_AFTER) -> DataFrame:
+    """Payments, fraud and unlabelled payments per hour of event time, however late a row arrives.
 
-    The watermark bounds both the de-duplication state and the open hourly windows.
+    Files may land in any order, so no watermark closes an hour. The state holds one row per hour
+    and the payment ids seen so far, in RocksDB.
     """
     _prepare(spark)
     stream = _source(spark, source, schemas.CARD_TXN, ["txn_id", "time", schemas.LABEL], max_files_per_trigger)
-    events = stream.withColumn("_event", F.timestamp_seconds(F.col("time").cast("long"))) \
-        .withWatermark("_event", lateness).dropDuplicates(["txn_id", "_event"])
-    hourly = events.groupBy(F.window("_event", "1 hour").alias("_w")).agg(
+    hour = F.floor(F.col("time") / 3600).cast("int").alias("event_hour")
+    hourly = stream.dropDuplicates(["txn_id"]).groupBy(hour).agg(
         F.count(F.lit(1)).alias("payments"),
         F.count_if(F.col(schemas.LABEL) == 1).alias("fraud"),
         F.count_if(F.col(schemas.LABEL).isNull()).alias("unlabelled"))
-    hourly = hourly.select((F.unix_seconds(F.col("_w.start")) / 3600).cast("int").alias("event_hour"),
-                           "payments", "fraud", "unlabelled")
     _run(hourly, table_dir)
     final = current(spark, table_dir, "event_hour int, payments long, fraud long, unlabelled long",
                     lambda rows: rows.groupBy("event_hour").agg(

@@ -53,7 +53,7 @@ def test_bucketed_running_totals_equal_one_task_path(spark):
     df = spark.createDataFrame([(g % 4, v) for g, v in rows], "g int, v double") \
         .groupBy("g", "v").agg(F.count(F.lit(1)).alias("c"))
     simple = running_totals(df, ["g"], "v", ["c"]).collect()
-    bucketed = running_totals(df, ["g"], "v", ["c"], buckets=16, one_task_rows=0).collect()
+    bucketed = running_totals(df, ["g"], "v", ["c"], buckets=16).collect()
     assert sorted(simple) == sorted(bucketed)
 
 

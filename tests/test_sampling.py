@@ -30,21 +30,16 @@ def test_split_quotas_exact_and_partition_independent(spark):
     assert a.count() == 5000
 
 
-def test_bucketed_split_equals_one_task_split(spark, monkeypatch):
-    from rarebalance.operators import ordering
+def test_split_does_not_depend_on_the_number_of_buckets(spark):
     df = _ids(spark, 3000, 11)
-    simple = sorted(stratified_split(df, "class", "txn_id", 0.2, 7).collect())
-    monkeypatch.setattr(ordering, "ONE_TASK_ROWS", 0)
-    bucketed = sorted(ordering.stratified_split(df, "class", "txn_id", 0.2, 7, buckets=32).collect())
-    assert simple == bucketed
+    one = sorted(stratified_split(df, "class", "txn_id", 0.2, 7, buckets=1).collect())
+    assert one == sorted(stratified_split(df, "class", "txn_id", 0.2, 7, buckets=32).collect())
 
 
-def test_positions_are_a_permutation_and_reproducible(spark, monkeypatch):
-    from rarebalance.operators import ordering
+def test_positions_are_a_permutation_and_reproducible(spark):
     df = _ids(spark, 4000)
     a = seeded_positions(df.repartition(5), ["txn_id"], 42)
-    monkeypatch.setattr(ordering, "ONE_TASK_ROWS", 0)
-    b = ordering.seeded_positions(df.coalesce(1), ["txn_id"], 42, buckets=128)
+    b = seeded_positions(df.coalesce(1), ["txn_id"], 42, buckets=128)
     pos = sorted(r.position for r in a.collect())
     assert pos == list(range(4000))
     assert sorted(a.collect()) == sorted(b.collect())
