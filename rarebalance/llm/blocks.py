@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 #: Text bytes that one block holds at most, unless a single text is longer.
 BLOCK_BYTES = 8 << 20
 #: The same for blocks that look up keys: larger ones ask less often for the same key.
-EXCHANGE_BYTES = 32 << 20
+EXCHANGE_BYTES = 16 << 20
 
 _MESSAGES = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("asks", pa.bool_()), ("body", pa.binary())])
 

@@ -96,12 +96,11 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
         ids = np.concatenate([p[1] for p in parts]) if parts else np.zeros(0, np.uint32)
         starts = np.cumsum(lengths) - lengths
         ends = np.cumsum(sizes)
-        values, offsets = [], [0]
-        for start, end in zip(ends - sizes, ends):  # one text at a time, as the indexes take more room than the ids
+        offsets = np.concatenate([[0], np.cumsum(lengths[place[codes]])])[np.concatenate([[0], ends])]
+        values = np.empty(offsets[-1], np.int32)
+        for k, (start, end) in enumerate(zip(ends - sizes, ends)):  # the indexes of a text take more room than its ids
             words = place[codes[start:end]]
-            values.append(ids[gather(starts[words], lengths[words])].astype(np.int32))
-            offsets.append(offsets[-1] + len(values[-1]))
-        values = np.concatenate(values)
+            values[offsets[k] : offsets[k + 1]] = ids[gather(starts[words], lengths[words])]
         return pa.table({"doc_id": doc_ids, "ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))})
 
     return exchange(texts_of(docs, id_col, text_col), ask, answer, merge, "doc_id long, ids array<int>")

@@ -21,6 +21,8 @@ from rarebalance.workspace import materialize
 #: Bytes of an anchor.
 GRAM = 20
 _CHUNK = 1 << 19
+#: Text bytes whose strings are compared at once; each takes some forty bytes of memory.
+_COMPARED_BYTES = 2 << 20
 _BYTES = np.random.default_rng(7).integers(1 << 63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _MESSAGE = "bucket long, settled boolean, body binary"
@@ -132,10 +134,10 @@ def _runs(ids: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray,
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` of byte spans whose strings all occur earlier; spans may overlap."""
-    buckets = 2 * shuffle_partitions(texts.sparkSession)
+    buckets = 8 * shuffle_partitions(texts.sparkSession)
 
     def compared(batches):
-        for block, batch in blocks(batches):
+        for block, batch in blocks(batches, _COMPARED_BYTES):
             ids, starts, keys, owners, datas = [], [], [], [], {}
             for doc, text, marked in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), batch["anchors"].to_pylist()):
                 data = np.frombuffer(text.encode(), np.uint8)
