@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from rarebalance import schemas
@@ -125,10 +126,11 @@ def test_block_search_equals_single_block(spark, sf01):
     assert len(one) == 5 * rare.count()
 
 
-def test_mixture_generator_keeps_range_and_quality(spark, data_root):
+def test_generator_keeps_range_and_quality(spark, data_root):
     real = common.rare_clean(spark, f"{data_root}/sf0.1")
-    model = fit_copula(real, schemas.FEATURES, components=2, max_iter=50)
-    assert model.rows < 2 * 2 * 31 or model.weights is not None
+    with pytest.raises(ValueError, match="need 124 rows"):  # too few for two components
+        fit_copula(real, schemas.FEATURES, components=2)
+    model = fit_copula(real, schemas.FEATURES)
     samples = sample_copula(spark, model, 2000, seed=9)
     pdf = samples.toPandas()
     for c in schemas.FEATURES:
