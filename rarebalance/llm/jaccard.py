@@ -6,8 +6,8 @@ subsets of their segments. Schemes are made per band of set sizes. Short texts w
 a shingle or none; for them fewer segments are used, and subsets with one shingle deleted are
 indexed too, which finds segments that differ by one. The cheaper of the two allocations is taken.
 
-Each scheme has some segments to spare. A document may leave out that many subsets, those that say
-little (nearly empty, or shared by many documents), because any partner shares one more than that.
+Each scheme has some segments to spare. A document may leave out that many subsets, because any partner
+shares one more than that: first those that are nearly empty, then those that most documents share.
 Candidates are then verified on their full shingle sets, first against one hub of each index entry,
 and between the components that remain apart.
 """
@@ -27,12 +27,10 @@ from rarebalance.llm.blocks import blocks, bucket_ends, from_steps, pack, read_d
 from rarebalance.llm.links import connected_components
 from rarebalance.workspace import materialize
 
-#: Documents that share an index entry beyond which it counts as common.
-COMMON = 16
 #: Bits of an index entry that count. Entries that meet by chance only cost a comparison.
 _ENTRY_BITS = np.uint64(0xFFFFFFFFFFFF0000)
-#: Weight of an index entry that says little, in rows.
-_IDLE_COST = 1000
+#: Weight of an index entry, in rows, if it is empty, and if it lets a pair with twice the allowed differences through.
+_IDLE_COST, _MISS_COST = 1000, 10
 _MIX = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3], np.uint64)
 
 
@@ -73,7 +71,11 @@ def bands(percent: int) -> list[int]:
 
 @lru_cache(maxsize=None)
 def allocation(band: int, percent: int) -> tuple[int, int, bool]:
-    """Segments, spare segments, and whether one-deletion subsets are indexed, for a band's pairs."""
+    """Segments, spare segments, and whether one-deletion subsets are indexed, for a band's pairs.
+
+    Segments are spared until empty ones can be left out, and until pairs with twice the differences of
+    similar ones rarely share enough subsets to be verified.
+    """
     low, high = bands(percent)[band - 1] + 1, bands(percent)[band]
     differ = (100 - percent) * (high + high * 100 // percent) // (100 + percent)
 
@@ -81,12 +83,15 @@ def allocation(band: int, percent: int) -> tuple[int, int, bool]:
         return 0.5 * math.erfc((spare + 0.5 - mean) / math.sqrt(2 * mean + 1e-9))
 
     segments = differ // 2 + 1
-    best = ((segments + high) * (1 + _IDLE_COST * segments * math.exp(-low / segments)), segments, 0, True)
-    for spare in range(0, differ + 1, max(1, differ // 40)):
+    each = 2 * differ / segments
+    near_miss = 1 - math.exp(-segments * math.exp(-each) * (1 + each))
+    idle = segments * math.exp(-low / segments)
+    best = ((segments + high) * (1 + _IDLE_COST * idle + _MISS_COST * near_miss), segments, 0, True)
+    for spare in range(0, 3 * differ + 3, max(1, differ // 20)):
         segments = differ + 1 + spare
-        size = low / segments
-        idle = tail(segments * math.exp(-size) * (1 + size), spare)
-        best = min(best, (segments * (1 + _IDLE_COST * idle), segments, spare, False))
+        idle = tail(segments * math.exp(-low / segments), spare)
+        near_miss = 1 - tail(segments * (1 - math.exp(-2 * differ / segments)), differ)
+        best = min(best, (segments * (1 + _IDLE_COST * idle + _MISS_COST * near_miss), segments, spare, False))
     return best[1:]
 
 
@@ -97,9 +102,9 @@ def signatures(shingles: np.ndarray, band: int, percent: int) -> tuple[np.ndarra
     starts = np.flatnonzero(np.diff(segment, prepend=-1))
     values = _scramble(shingles + _MIX[3])
     sums, sizes, which = np.add.reduceat(values, starts), np.diff(starts, append=len(shingles)), segment[starts]
-    idle = segments - int((sizes > 1).sum())
+    idle = segments - len(starts)
     if not deletions and idle <= spare:
-        sums, which, spare = sums[sizes > 1], which[sizes > 1], spare - idle
+        spare -= idle
     else:
         empty = np.setdiff1d(np.arange(segments), which)
         parts, places = [sums, np.zeros(len(empty), np.uint64)], [which, empty]
@@ -119,9 +124,9 @@ def _index(texts: DataFrame, width: int, percent: int) -> DataFrame:
     def entries(batches):
         for _, batch in blocks(batches):
             columns, seen = [], set()
+            batch = batch.sort_by("doc_id")  # of equal sets, the smallest id is indexed
             for node, shingles in zip(batch["doc_id"].to_pylist(), shingle_sets(batch["text"].to_pylist(), width)):
-                digest = shingles.tobytes()
-                if node is None or not len(shingles) or (key := xxhash.xxh3_128_digest(digest)) in seen:
+                if node is None or not len(shingles) or (key := xxhash.xxh3_128_digest(shingles.tobytes())) in seen:
                     continue
                 seen.add(key)
                 own = int(np.searchsorted(tops, len(shingles)))
@@ -157,10 +162,10 @@ def _index(texts: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _sharing(pairs: DataFrame, index: DataFrame) -> DataFrame:
-    """The pairs that share as many entries of a band as similar sets must: one more than either could spare."""
+    """The pairs that share as many entries of a band as similar sets must: more than either could spare."""
     held = index.groupBy("node", "band").agg(F.collect_list("entry").alias("entries"), F.min("spare").alias("spare"))
     left, right = (held.select(F.col("node").alias(x), "band", F.col("entries").alias(f"of_{x}"), F.col("spare").alias(f"spare_{x}")) for x in "ab")
-    enough = F.size(F.array_intersect("of_a", "of_b")) > F.least("spare_a", "spare_b")
+    enough = F.size(F.array_intersect("of_a", "of_b")) > F.greatest("spare_a", "spare_b")
     return pairs.join(left, ["a", "band"]).join(right, ["b", "band"]).where(enough).select("a", "b").distinct()
 
 
@@ -194,18 +199,18 @@ def link_similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, id_co
     members = materialize(texts.mapInArrow(described, "doc_id long, n_shingles long, digest binary"), "shingle-digests")
     first = members.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))
 
-    # Copies follow their first document; common entries go where enough others are left.
+    # Copies follow their first document. Without its most common entries, as many as it can spare, a
+    # document still meets each partner at the rarest entry they share, as all rank entries alike.
     index = _index(texts, width, percent).join(first.select("node"), "node", "left_semi")
-    common = F.count_if(F.col("holders") > COMMON).over(Window.partitionBy("node", "band"))
-    index = index.withColumn("common", common).withColumn("dropped", F.col("common") <= F.col("spare"))
-    left = F.when(F.col("dropped"), F.col("spare") - F.col("common")).otherwise(F.col("spare")).alias("spare")
-    index = materialize(index.where(~F.col("dropped") | (F.col("holders") <= COMMON)).select("entry", "node", "band", left), "shingle-index")
+    commonest = Window.partitionBy("node", "band").orderBy(F.desc("holders"), "entry")
+    index = index.select("entry", "node", "band", "spare", (F.row_number().over(commonest) > F.col("spare")).alias("meets"))
+    index = materialize(index, "shingle-index")
     nodes = index.select(F.col("node").alias("doc_id")).distinct()
     sets = materialize(texts.join(nodes, "doc_id").mapInArrow(listed, "node long, shingles array<long>"), "shingle-sets")
 
     links, parts = None, nodes.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
     for all_pairs in (False, True):
-        held = index.join(parts, "node")
+        held = index.where("meets").join(parts, "node")
         if all_pairs:  # most entries lie within one component by now
             other = held.select("entry", F.col("node").alias("hub"), F.col("component").alias("hub_component"))
             pairs = held.join(other, "entry").where("component < hub_component")
