@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 from collections import Counter
 from math import log10
@@ -112,6 +113,26 @@ def test_similar_texts_link(docs):
     assert got == {**{i: i for i in got}, 1: 0, 12: 11}
 
 
+def test_links_equal_those_of_all_pairs(spark):
+    # Made-up texts of many lengths, each with edited copies around the limit and one exact copy.
+    draw, texts = random.Random(5), []
+    for n in (3, 4, 6, 9, 12, 16, 25, 40, 70, 140, 300, 600):
+        first = [f"w{draw.randrange(5000)}" for _ in range(n)]
+        texts.append(first)
+        for rate in [0.0, *(draw.choice((0.01, 0.03, 0.05)) for _ in range(25))]:
+            texts.append([f"x{draw.randrange(5000)}" if draw.random() < rate else w for w in first])
+    sets = [{tuple(t[i : i + 4]) for i in range(max(1, len(t) - 3))} for t in texts]
+    component = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if component[a] != component[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                old, new = sorted((component[a], component[b]), reverse=True)
+                component = [new if c == old else c for c in component]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)][::-1]  # the smallest of equal texts comes last
+    found = jaccard.link_similar_texts(spark.createDataFrame(rows, "doc_id long, text string").coalesce(2), width=4, percent=85)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == {i: (len(s), component[i]) for i, s in enumerate(sets)}
+
+
 def test_license_places(docs):
     rows = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
     hit = rows[10]
