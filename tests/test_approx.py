@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rarebalance import schemas
 from rarebalance.operators import metrics
-from rarebalance.plans import common, profiling, scorelog
+from rarebalance.plans import common, profiling, scorelog, synthesis
 
 
 def test_approx_quartiles_are_values_within_rank_tolerance(spark, sf01):
@@ -45,3 +45,14 @@ def test_approx_auc_within_a_thousandth_on_continuous_scores(spark, sf01):
     approx = {r.model: r.roc_auc for r in metrics.approx_roc_auc(jittered).collect()}
     for model, value in exact.items():
         assert abs(approx[model] - value) <= 0.001
+
+
+def test_approx_smote_balances_within_the_range_of_real_fraud(spark, sf01):
+    real = common.clean_finite(spark, sf01).toPandas()
+    out = synthesis.approx_smote(spark, sf01).toPandas()
+    new, rare = out[out.txn_id.isna()], real[real["class"] == 1]
+    assert (out["class"] == 1).sum() == (out["class"] == 0).sum() == (real["class"] == 0).sum()
+    assert sorted(out.txn_id.dropna()) == sorted(real.txn_id) and (new["class"] == 1).all()
+    for c in schemas.FEATURES:
+        slack = 1e-9 * (1 + rare[c].abs().max())
+        assert new[c].between(rare[c].min() - slack, rare[c].max() + slack).all()
