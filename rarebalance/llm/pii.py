@@ -4,7 +4,8 @@ Detected entities get replacements that look alike: digits stay digits, separato
 valid, check digits keep their validity, and names keep gender and script. A replacement is drawn with a
 secret key from the entity's canonical form, so every mention of an entity gets the same one in its own
 notation. Over the distinct entities of the corpus, draws that meet another replacement or a real
-entity are repeated, so different entities stay different and no replacement names a real one.
+entity are repeated, so different entities stay different and no replacement names a real one. Later
+draws come from ever larger ranges, so every entity gets a replacement, however many there are.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import hashlib
 import hmac
 import re
 from functools import reduce
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +45,8 @@ _FIRST_NAMES = {
     ("male", "cyrillic"): "Антон Борис Виктор Глеб Денис Егор Иван Кирилл".split(),
     ("female", "cyrillic"): "Анна Вера Галина Дарья Елена Ирина Мария Ольга".split(),
 }
+#: Draws in an entity's own length; when all fail, its format is nearly used up and later draws are longer.
+_SAME_LENGTH = 6
 _SYLLABLES = {"latin": "ba den dor fel gar hol ker lan mar ner pol ren sel tor vin wel".split(), "cyrillic": "бар вол гор дам зор кар лен мир нов пол рад сел тур хол чер яр".split()}
 
 
@@ -73,7 +77,8 @@ def _luhn(digits: str) -> int:
 def draw(key: bytes, kind: str, entity: str, attempt: int) -> str:
     """The surrogate of a canonical entity at the given attempt, in canonical form."""
     seed = hmac.new(key, f"{kind}\0{attempt}\0{entity}".encode(), hashlib.sha512).digest()
-    stream = int.from_bytes(seed * (1 + len(entity) // 40), "big")
+    longer = max(0, attempt + 1 - _SAME_LENGTH)
+    stream = int.from_bytes(seed * (1 + (len(entity) + longer) // 40), "big")
 
     def pick(n: int) -> int:
         nonlocal stream
@@ -81,16 +86,21 @@ def draw(key: bytes, kind: str, entity: str, attempt: int) -> str:
         return choice
 
     if kind == "ip":
+        if longer:  # the documentation range of the longer addresses
+            return "2001:db8:" + ":".join(f"{1 + pick(65535):x}" for _ in range(6))
         return ".".join(str(1 + pick(254)) for _ in range(4))
     if kind in ("male", "female"):
         script = "cyrillic" if re.search("[а-яё]", entity) else "latin"
         names = _FIRST_NAMES[kind, script]
-        last = "".join(_SYLLABLES[script][pick(16)] for _ in range(3))
+        last = "".join(_SYLLABLES[script][pick(16)] for _ in range(3 + attempt))
         return f"{names[pick(len(names))].lower()} {last}" if " " in entity else last
     if kind == "phone":  # the country code stays
-        return "".join(c if i < len(entity) - 10 else str(pick(10)) for i, c in enumerate(entity))
+        return "".join(c if i < len(entity) - 10 else str(pick(10)) for i, c in enumerate(entity + "0" * longer))
     hexadecimal = kind == "secret" and re.fullmatch("[0-9a-fA-F]+", entity)
     name, at, domain = entity.partition("@") if kind == "email" else (entity, "", "")
+    if not any(map(str.isalnum, name)):
+        name = "x" * len(name)
+    name += ("0" if hexadecimal or kind in ("card", "ssn") else "x") * longer
 
     def like(c: str) -> str:
         if c.isascii() and c.isdigit() and not hexadecimal:
@@ -103,7 +113,7 @@ def draw(key: bytes, kind: str, entity: str, attempt: int) -> str:
         elif c.isalpha():
             letter = chr(ord("a") + pick(26))
         else:
-            return c
+            return str(pick(10)) if c.isalnum() else c
         return letter.upper() if c.isupper() else letter
 
     drawn = "".join(map(like, name))
@@ -119,11 +129,11 @@ def in_notation(kind: str, original: str, surrogate: str) -> str:
     """The surrogate with the separators and letter case of the original mention."""
     if kind in ("card", "phone", "ssn"):
         digits = iter(surrogate)
-        return re.sub(r"\d", lambda _: next(digits), original)
+        return re.sub(r"\d", lambda _: next(digits), original) + "".join(digits)
     if kind in ("male", "female"):
         return surrogate.upper() if original.isupper() else surrogate.title()
     if kind == "email" and original != original.lower():
-        return "".join(s.upper() if o.isupper() else s for o, s in zip(original, surrogate))
+        return "".join(s.upper() if o.isupper() else s for o, s in zip_longest(original, surrogate, fillvalue=""))
     return surrogate
 
 

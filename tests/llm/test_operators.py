@@ -154,6 +154,21 @@ def test_surrogates_of_different_entities_differ(spark):
     assert len({r.surrogate for r in rows}) == len({r.entity for r in rows}) == 400
 
 
+def test_every_entity_gets_a_surrogate(spark):
+    # More made-up surnames than names of three syllables, and made-up credentials without letters or digits.
+    rows = [("male", f"name{i}") for i in range(4500)] + [("secret", c * 12) for c in "_.-=٣"] + [("email", "_@_.example")]
+    found = pii.assign_surrogates(spark.createDataFrame(rows, "kind string, entity string"), b"key").collect()
+    assert {(r.kind, r.entity) for r in found} == set(rows)
+    assert len({(r.kind, r.surrogate) for r in found} - set(rows)) == len(rows)
+
+
+def test_surrogates_outgrow_a_format_that_is_used_up():
+    for kind, entity in (("ssn", "123456789"), ("card", "4111111111111111"), ("phone", "12025550143"), ("email", "a@b.example"), ("secret", "0" * 12)):
+        assert [len(pii.draw(b"key", kind, entity, n)) - len(entity) for n in (0, 5, 6, 9)] == [0, 0, 1, 4]
+    assert pii.in_notation("ssn", "123-45-6789", "9876543210") == "987-65-43210"
+    assert pii.draw(b"key", "ip", "10.0.0.1", 6).startswith("2001:db8:")
+
+
 def test_common_lines_go_and_copies_do_not_count(spark):
     body = "The first line of a popular text\nsomebody wrote this second one yesterday\nwhile nothing else happened anywhere"
     rows = [(i, f"Menu and search\nstory {i} has its own words here, ten at least of them", "a") for i in range(40)] + [(100 + i, body, "a") for i in range(60)]
