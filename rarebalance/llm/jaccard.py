@@ -139,7 +139,7 @@ def _index(texts: DataFrame, width: int, percent: int) -> DataFrame:
             keys = np.concatenate([c[0] for c in columns])
             order = np.argsort(keys)
             keys = keys[order]
-            node, band, spare = (np.repeat(np.array([c[i] for c in columns], t), sizes)[order] for i, t in ((1, np.int64), (2, np.uint8), (3, np.uint16)))
+            node, band, spare = (np.repeat(np.array([c[i] for c in columns], t), sizes)[order] for i, t in ((1, np.int64), (2, np.int16), (3, np.int64)))
             ends = bucket_ends(keys, buckets)
             rows = [(b, pack(steps(k), *rest)) for b, (k, *rest) in enumerate(zip(*(np.split(x, ends) for x in (keys, node, band, spare)))) if len(k)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["bucket", "body"])

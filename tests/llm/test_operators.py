@@ -133,6 +133,13 @@ def test_links_equal_those_of_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == {i: (len(s), component[i]) for i, s in enumerate(sets)}
 
 
+def test_very_long_texts_are_indexed(spark):
+    words = "concat_ws(' ', transform(sequence(1, 2000000 + id), x -> cast(x as string)))"
+    index = jaccard._index(spark.range(2).selectExpr("id as doc_id", f"{words} as text"), width=4, percent=85)
+    nodes, spare = index.selectExpr("count(distinct node)", "max(spare)").first()
+    assert nodes == 2 and spare > 65_535
+
+
 def test_license_places(docs):
     rows = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
     hit = rows[10]
