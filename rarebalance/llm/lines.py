@@ -1,9 +1,10 @@
 """Quality rules with cross-document line frequencies.
 
 Menus, banners and notices repeat over the pages of a host. Each line is normalised and hashed, and
-the distinct texts of a host that hold it are counted; copies of one text count once, so a popular
-text does not turn its own lines into boilerplate. Lines above the limit are removed, and documents
-that are left with too little are rejected, as are those that fail the rules on their own words.
+the distinct documents of a host that hold it are counted. Lines above the limit, which is the same for
+hosts of every size, are removed, and documents that are left with too little are rejected, as are those
+that fail the rules on their own words. Copies of a text count as documents of their own, so exact
+copies should be dropped first where a popular text is to stay.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from rarebalance.workspace import materialize
 _SPACES = re.compile(r"[\x20\x09-\x0D]")
 _SYMBOLS = re.compile(r"[#*$%&|<>]")
 _MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+#: Tasks that may share the rows of one common line.
+_SALTS = 16
 #: Odd multipliers for hashes of five-word windows.
 _MIX = np.array([3, 5, 7, 11, 13], np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
@@ -63,48 +66,52 @@ def measure_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 texts.append(data.split())
                 rows.append((
                     len(texts[-1]), len(text) - len(_SPACES.findall(text)), len(_SYMBOLS.findall(text)),
-                    len(lines) - len({line for line, _ in lines}), xxhash.xxh3_64_intdigest(data) - (1 << 63),
+                    len(lines) - len({line for line, _ in lines}),
                     [line_hash(line) for line, _ in lines], [n for _, n in lines],
                 ))
-            words, chars, symbols, repeats, digest, hashes, sizes = zip(*rows)
+            words, chars, symbols, repeats, hashes, sizes = zip(*rows)
             yield pa.RecordBatch.from_arrays([
-                batch["doc_id"], batch["host"], *(pa.array(x, pa.int64()) for x in (words, chars, symbols, repeats, repeated_words(texts), digest)),
+                batch["doc_id"], batch["host"], *(pa.array(x, pa.int64()) for x in (words, chars, symbols, repeats, repeated_words(texts))),
                 pa.array(hashes, pa.list_(pa.int64())), pa.array(sizes, pa.list_(pa.int32())),
-            ], ["doc_id", "host", *_MEASURES, "text_hash", "line_hashes", "line_words"])
+            ], ["doc_id", "host", *_MEASURES, "line_hashes", "line_words"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return rows.mapInArrow(measured, f"doc_id long, host string, {', '.join(m + ' long' for m in _MEASURES)}, text_hash long, line_hashes array<long>, line_words array<int>")
+    return rows.mapInArrow(measured, f"doc_id long, host string, {', '.join(m + ' long' for m in _MEASURES)}, line_hashes array<long>, line_words array<int>")
 
 
 def apply_line_rules(
-    docs: DataFrame, max_share: float = 0.05, min_texts: int = 20, min_words: int = 10, min_left: float = 0.2,
+    docs: DataFrame, max_documents: int = 20, min_words: int = 10, min_left: float = 0.2,
     id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
 ) -> DataFrame:
     """Measures and verdict of every row, with the hashes of its lines to remove (``common_lines``).
 
-    A line is common when it stands in over ``min_texts`` distinct texts of its host and in over
-    ``max_share`` of them. A row fails the base rules with fewer than ``min_words`` words or over a
-    fifth of them repeated, and is depleted when fewer than ``min_words`` words or ``min_left`` of
-    its words are left. Null texts count as empty, null hosts as one host; repeated rows are kept.
+    A line is common when it stands in over ``max_documents`` distinct documents of its host. A row
+    fails the base rules with fewer than ``min_words`` words or over a fifth of them repeated, and is
+    depleted when fewer than ``min_words`` words or ``min_left`` of its words are left. Null texts count
+    as empty, null hosts as one host; rows with the same id are one document, those without an id one
+    each, and all are kept.
     """
-    measured = materialize(measure_lines(docs, id_col, text_col, host_col), "line-measures")
-    hosts = measured.groupBy("host").agg(F.countDistinct("text_hash").alias("texts"))
+    measured = measure_lines(docs, id_col, text_col, host_col).withColumn("row", F.monotonically_increasing_id())
+    measured = materialize(measured, "line-measures")
+    lone = F.when(F.col("doc_id").isNull(), F.col("row")).alias("lone")
     common = (
-        measured.select("host", "text_hash", F.explode("line_hashes").alias("line"))
-        .distinct().groupBy("host", "line").agg(F.count("*").alias("found")).where(F.col("found") > min_texts)
-        .join(hosts, "host").where(F.col("found") > max_share * F.col("texts"))
-        # Lines of a host that each stand in a twentieth of its texts are few, so the list is short.
-        .groupBy("host").agg(F.collect_list("line").alias("common"))
+        measured.select("host", "doc_id", lone, F.explode("line_hashes").alias("line"))
+        .distinct().groupBy("host", "line").agg(F.count("*").alias("found")).where(F.col("found") > max_documents)
+        # A line may stand in most rows of a large host: several tasks share its rows.
+        .select("host", "line", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt"))
     )
-    lines = F.arrays_zip(F.col("line_hashes").alias("hash"), F.col("line_words").alias("words"))
-    removed = F.filter(lines, lambda x: F.array_contains("common", x["hash"]))
-    left = F.col("n_words") - F.aggregate(removed, F.lit(0).cast("long"), lambda total, x: total + x["words"])
+    lines = measured.select("row", "host", F.pmod(F.xxhash64("row"), F.lit(_SALTS)).cast("int").alias("salt"), F.explode(F.arrays_zip("line_hashes", "line_words")).alias("x"))
+    removed = (
+        lines.select("row", "host", "salt", F.col("x.line_hashes").alias("line"), F.col("x.line_words").alias("words"))
+        .join(common, ["host", "line", "salt"]).groupBy("row").agg(F.sum("words").alias("removed"), F.collect_set("line").alias("common_lines"))
+    )
+    left = F.col("n_words") - F.coalesce("removed", F.lit(0))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return (
-        measured.join(common, "host", "left").withColumn("common", F.coalesce("common", F.array().cast("array<long>")))
+        measured.join(removed, "row", "left")
         .select(
             "doc_id", *_MEASURES, failed.alias("base_failed"), left.alias("n_words_left"),
-            F.array_intersect("line_hashes", "common").alias("common_lines"),
+            F.coalesce("common_lines", F.array().cast("array<long>")).alias("common_lines"),
         )
         .withColumn("kept", ~F.col("base_failed") & (F.col("n_words_left") >= min_words) & (F.col("n_words_left") >= min_left * F.col("n_words")))
     )

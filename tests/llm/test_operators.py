@@ -176,14 +176,23 @@ def test_surrogates_outgrow_a_format_that_is_used_up():
     assert pii.draw(b"key", "ip", "10.0.0.1", 6).startswith("2001:db8:")
 
 
-def test_common_lines_go_and_copies_do_not_count(spark):
-    body = "The first line of a popular text\nsomebody wrote this second one yesterday\nwhile nothing else happened anywhere"
-    rows = [(i, f"Menu and search\nstory {i} has its own words here, ten at least of them", "a") for i in range(40)] + [(100 + i, body, "a") for i in range(60)]
+def test_common_lines_go_whatever_the_size_of_the_host(spark):
+    # A made-up menu in 40 of 1,000 documents, one text in 21 documents, and one in 20 rows and a repeated row.
+    story = "story {} has its own words here, ten at least of them"
+    copied, rare = (f"The first line of a {x} text\nsomebody wrote this second one yesterday\nwhile nothing else happened anywhere" for x in ("popular", "rarer"))
+    rare = rare.replace("somebody", "nobody").replace("nothing", "something")
+    rows = [(i, ("Menu and search\n" if i < 40 else "") + story.format(i), "a") for i in range(1000)]
+    rows += [(2000 + i, copied, "a") for i in range(21)] + [(3000 + i % 20, rare, "a") for i in range(21)]
+    rows += [(None, "Lines without an id\n" + story.format(f"x{i}"), "b") for i in range(21)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string")
     verdicts = lines.apply_line_rules(df)
-    assert verdicts.where("kept").count() == 100
-    texts = {r.doc_id: r.text for r in lines.remove_common_lines(df, verdicts).collect()}
-    assert texts[3].startswith("story 3") and texts[101] == body
+    found = verdicts.collect()
+    assert len(found) == len(rows)
+    assert {r.doc_id for r in found if r.common_lines} == {*range(40), *range(2000, 2021), None}
+    assert {r.doc_id for r in found if not r.kept} == {*range(2000, 2021)}
+    assert {r.n_words - r.n_words_left for r in found if r.doc_id is None} == {4}
+    texts = {r.doc_id: r.text for r in lines.remove_common_lines(df.where("doc_id < 3000"), verdicts).collect()}
+    assert texts[3] == story.format(3) and texts[500] == story.format(500) and 2000 not in texts
 
 
 def test_held_out_quality(spark, sf01):
