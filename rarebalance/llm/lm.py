@@ -1,11 +1,13 @@
-"""Log-probabilities of texts under a smoothed bigram automaton learnt from the corpus.
-
-The states of the automaton are words, and the root. The arc of word ``w`` from state ``v`` weighs
-``(c(v, w) + k p(w)) / (c(v) + k)``; where the corpus has no such pair, the failure arc leads to the
-root at weight ``k / (c(v) + k)``, and the root's arc of ``w`` weighs ``p(w)``. A text is read once from
-left to right, each word being the state for the next. No pair is pruned, so the model grows with the
-corpus: its counts live in buckets, and each block of documents gets just the part it walks through
-(see :mod:`rarebalance.llm.blocks`).
+"""Log-probabilities of texts under a smoothed trigram automaton learnt from the corpus.
+
+The states of the automaton are pairs of words, single words, and the root. The arc of word ``w`` from
+state ``u v`` weighs ``(c(u, v, w) + k p(w | v)) / (c(u, v) + k)``; where the corpus has no such triple,
+the failure arc leads to state ``v`` at weight ``k / (c(u, v) + k)``. That state's arc weighs
+``p(w | v) = (c(v, w) + k p(w)) / (c(v) + k)``, and its failure arc leads to the root at weight
+``k / (c(v) + k)``, whose arc of ``w`` weighs ``p(w)``. A text is read once from left to right, its last
+two words being the state for the next. No n-gram is pruned, so the model grows with the corpus: its
+counts live in buckets, and each block of documents gets just the part it walks through (see
+:mod:`rarebalance.llm.blocks`).
 """
 
 from __future__ import annotations
@@ -60,6 +62,13 @@ def _pairs(codes: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return (hashes[state] * _PAIR) ^ (hashes[codes] + (hashes[state] >> np.uint64(31)))
 
 
+def _triples(pairs: np.ndarray, codes: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Key of each token but a text's first with the two words before it."""
+    state = np.delete(np.roll(pairs, 1), np.cumsum(sizes) - sizes)
+    word = np.delete(hashes[codes], np.cumsum(sizes) - sizes)
+    return (state * _PAIR) ^ (word + (state >> np.uint64(31)))
+
+
 def vocabulary_size(docs: DataFrame, folds: int) -> tuple[int, int]:
     """Distinct tokens and all tokens of the documents that teach."""
     buckets = 2 * shuffle_partitions(docs.sparkSession)
@@ -101,39 +110,46 @@ def score_texts(docs: DataFrame, folds: int = 10, strength: float = 100.0, id_co
         codes, hashes, sizes, teaches = _coded(batch, folds)
         weights = np.repeat(teaches, sizes).astype(np.float64)
         asked = []
-        for keys in (hashes[codes], _pairs(codes, hashes, sizes)):
+        pairs = _pairs(codes, hashes, sizes)
+        later = np.delete(weights, np.cumsum(sizes) - sizes)
+        for keys, teaching in ((hashes[codes], weights), (pairs, weights), (_triples(pairs, codes, hashes, sizes), later)):
             distinct, which = np.unique(keys, return_inverse=True)
             ends = bucket_ends(distinct, buckets)
-            asked.append((np.split(distinct, ends), np.split(np.bincount(which, weights).astype(np.uint32), ends)))
-        (words, n), (pairs, m) = asked
+            asked.append((np.split(distinct, ends), np.split(np.bincount(which, teaching, len(distinct)).astype(np.uint32), ends)))
         common = np.argsort(-np.bincount(codes, minlength=len(hashes)), kind="stable")
         rank = np.empty(len(hashes), np.uint32)
         rank[common] = np.arange(len(hashes), dtype=np.uint32)
-        questions = {b: pack(steps(words[b]), n[b], steps(pairs[b]), m[b]) for b in range(buckets) if len(words[b]) or len(pairs[b])}
+        questions = {
+            b: pack(*(part for keys, counts in asked for part in (steps(keys[b]), counts[b])))
+            for b in range(buckets) if any(len(keys[b]) for keys, _ in asked)
+        }
         return pack(batch["doc_id"], sizes, teaches, rank[codes], hashes[common]), questions
 
     def answer(questions):
         parts = [unpack(body) for body in questions]
-        words = _merge_counts([from_steps(p[0]) for p in parts], [p[1] for p in parts])
-        pairs = _merge_counts([from_steps(p[2]) for p in parts], [p[3] for p in parts])
-        return [pack(*counts) for counts in zip(words, pairs)]
+        merged = [_merge_counts([from_steps(p[i]) for p in parts], [p[i + 1] for p in parts]) for i in (0, 2, 4)]
+        return [pack(*counts) for counts in zip(*merged)]
 
     def merge(kept, answers):
         doc_ids, sizes, teaches, codes, hashes = unpack(kept)
-        word_counts, pair_counts = (np.concatenate(c) for c in zip(*(unpack(a) for a in answers)))
+        word_counts, pair_counts, triple_counts = (np.concatenate(c) for c in zip(*(unpack(a) for a in answers)))
         order = np.argsort(hashes)
         count_of = np.empty(len(hashes), np.int64)
         count_of[order] = word_counts
-        _, which = np.unique(_pairs(codes, hashes, sizes), return_inverse=True)
+        pairs = _pairs(codes, hashes, sizes)
+        pair_count = pair_counts[np.unique(pairs, return_inverse=True)[1]]
+        triple_count = triple_counts[np.unique(_triples(pairs, codes, hashes, sizes), return_inverse=True)[1]]
         starts = np.cumsum(sizes) - sizes
         count, state = count_of[codes], np.roll(count_of[codes], 1)
         state[starts] = count[-1]
         unigram = (count + 0.1) / (n_train + 0.1 * (n_words + 1))
-        bigram = (pair_counts[which] + strength * unigram) / (state + strength)
+        score = (pair_count + strength * unigram) / (state + strength)
+        later = np.delete(np.arange(len(codes)), starts)  # before a text's first word there is one word only, the end
+        score[later] = (triple_count + strength * score[later]) / (pair_count[later - 1] + strength)
         return pa.table({
             "doc_id": doc_ids, "held_out": ~teaches, "n_tokens": sizes, "n_known": np.add.reduceat((count > 0).astype(np.int64), starts),
             "train_tokens": np.full(len(sizes), n_train, np.int64),
-            "base_score": np.add.reduceat(np.log10(unigram), starts), "score": np.add.reduceat(np.log10(bigram), starts),
+            "base_score": np.add.reduceat(np.log10(unigram), starts), "score": np.add.reduceat(np.log10(score), starts),
         })
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"

@@ -95,17 +95,20 @@ def test_repeated_strings(docs):
     assert got == want and len(got[8]) < len(PASSAGE)
 
 
-def test_bigram_scores(docs):
+def test_trigram_scores(docs):
     tokens = {i: [*_words(t), " "] for i, t in _texts().items()}
     taught = [t for i, t in tokens.items() if not lm.held_out(i, 10)]
     words, pairs = Counter(w for t in taught for w in t), Counter(p for t in taught for p in zip([" ", *t], t))
+    triples = Counter(x for t in taught for x in zip([" ", *t], t, t[1:]))
     total = sum(words.values())
     p = lambda w: (words[w] + 0.1) / (total + 0.1 * (len(words) + 1))
+    after = lambda v, w: (pairs[v, w] + 5 * p(w)) / (words[v] + 5)
     for r in lm.score_texts(docs, strength=5.0).collect():
         t = tokens[r.doc_id]
         assert (r.n_tokens, r.train_tokens) == (len(t), total)
         assert r.base_score == pytest.approx(sum(log10(p(w)) for w in t))
-        assert r.score == pytest.approx(sum(log10((pairs[v, w] + 5 * p(w)) / (words[v] + 5)) for v, w in zip([" ", *t], t)))
+        later = sum(log10((triples[u, v, w] + 5 * after(v, w)) / (pairs[u, v] + 5)) for u, v, w in zip([" ", *t], t, t[1:]))
+        assert r.score == pytest.approx(log10(after(" ", t[0])) + later)
 
 
 def test_similar_texts_link(docs):
