@@ -1,7 +1,8 @@
 """Surrogates for personal data and credentials.
 
 Detected entities get replacements that look alike: digits stay digits, separators stay, addresses stay
-valid, check digits keep their validity, and names keep gender and script. A replacement is drawn with a
+valid, check digits keep their validity, and names keep gender and script. Names are detected after a
+title, and then replaced wherever the document has them or a part of them. A replacement is drawn with a
 secret key from the entity's canonical form, so every mention of an entity gets the same one in its own
 notation. Over the distinct entities of the corpus, draws that meet another replacement or a real
 entity are repeated, so different entities stay different and no replacement names a real one. Later
@@ -13,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+from bisect import bisect
 from functools import reduce
 from itertools import zip_longest
 
@@ -25,6 +27,18 @@ from rarebalance.workspace import materialize
 
 _MALE, _FEMALE = r"Mr\.?|Herrn?|Monsieur|Señor|Sr\.|господин", r"Mrs\.?|Ms\.?|Miss|Frau|Madame|Mme|Señora|Sra\.|госпожа"
 _NAME = r"[^\W\d_a-zа-яß-ÿ][^\W\d_]+"
+#: A digit of a number with the separators before it, and the start of another number after a space.
+_NEXT, _OTHER = r"(?:\(0\)|[ ./()-]){0,3}\d", r" \(?0[1-9](?:[ ./()-]{0,2}\d){6}"
+_DATE = r"\d\d?(?:\.\d\d?\.|/\d\d?/|-\d\d?-)(?:\d{4}|\d\d)(?![./-]?\d)"
+#: North American numbers, 8 to 15 digits after a plus sign or a trunk zero, and other numbers in three groups.
+_PHONE = (
+    r"(?<!\w)\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?![\w-])"
+    rf"|(?<!\w)(?<!\d[./-])(?<![\s=(,]\.)(?!{_DATE})(?:\+\(?[1-9]|\(?0(?=0?[1-9])){_NEXT}(?:{_NEXT}){{6}}(?:(?!{_OTHER}){_NEXT}){{0,7}}(?!\w)"
+    r"|(?<![\w.])(?:\(\d{2,4}\)|\d{3})[ .-]\d{3,4}[ .-]\d{3,4}(?![\w-])"
+)
+#: International numbers as long as a card's.
+_LONG_PHONE = r"(?:(?<=\+)[1-9](?:[ -]?\d){2}|00[1-9])(?:[ -]?\d){10,12}(?![ -]?\d)"
+_COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
 
 #: Kind, a character that must occur for the pattern to be tried (or none), and the pattern.
 DETECTORS = (
@@ -32,11 +46,12 @@ DETECTORS = (
     ("secret", "", re.compile(r"(?i)(?:token|secret|password|api_?key|access_?key)\s*[=:]\s*[\"']([\w+/.=-]{12,})[\"']")),
     ("ip", ".", re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)", re.A)),
     ("ssn", "-", re.compile(r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])", re.A)),
-    ("card", "", re.compile(r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])", re.A)),
-    ("phone", "", re.compile(r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3,4}[ .-]\d{3,4}(?![\w-])", re.A)),
+    ("card", "", re.compile(rf"(?<![\w.-])(?!{_LONG_PHONE})\d(?:[ -]?\d){{12,18}}(?![\w-])", re.A)),
+    ("phone", "", re.compile(_PHONE, re.A)),
     ("male", "", re.compile(rf"(?<!\w)(?:{_MALE}) ({_NAME}(?: {_NAME})?)")),
     ("female", "", re.compile(rf"(?<!\w)(?:{_FEMALE}) ({_NAME}(?: {_NAME})?)")),
 )
+_WORD = re.compile(rf"(?<!\w){_NAME}(?!\w)")
 _DIGIT, _TITLE = re.compile(r"\d", re.A).search, re.compile(rf"(?:{_MALE}|{_FEMALE}) ").search
 
 _FIRST_NAMES = {
@@ -50,22 +65,44 @@ _SAME_LENGTH = 6
 _SYLLABLES = {"latin": "ba den dor fel gar hol ker lan mar ner pol ren sel tor vin wel".split(), "cyrillic": "бар вол гор дам зор кар лен мир нов пол рад сел тур хол чер яр".split()}
 
 
-def find_entities(text: str) -> list[tuple[int, int, str]]:
-    """Non-overlapping ``(start, end, kind)`` of the entities of a text; earlier detectors win."""
+def find_entities(text: str) -> list[tuple[int, int, str, str]]:
+    """Non-overlapping ``(start, end, kind, entity)`` of the entities of a text; earlier detectors win."""
     found, has_digit, has_title = [], bool(_DIGIT(text)), bool(_TITLE(text))
+
+    def add(start: int, end: int, kind: str, entity: str) -> None:
+        at = bisect(found, (start,))
+        if (not at or found[at - 1][1] <= start) and (at == len(found) or end <= found[at][0]):
+            found.insert(at, (start, end, kind, entity))
+
     for kind, needed, pattern in DETECTORS:
         if needed not in text or not (has_title if kind in ("male", "female") else has_digit or kind in ("email", "secret")):
             continue
-        for match in pattern.finditer(text):
+        searched = text
+        if kind == "phone" and found:  # a number may stand next to an entity of digits
+            ends = [0, *(end for _, end, *_ in found)]
+            searched = "".join(text[a:start] + "_" * (end - start) for a, (start, end, *_) in zip(ends, found)) + text[ends[-1] :]
+        for match in pattern.finditer(searched):
             start, end = match.span(match.lastindex or 0)
-            if all(end <= a or b <= start for a, b, _ in found):
-                found.append((start, end, kind))
-    return sorted(found)
+            add(start, end, kind, canonical(kind, text[start:end]))
+    titled = [(text[start:end].lower(), kind, entity) for start, end, kind, entity in found if kind in ("male", "female")]
+    names = {part: (kind, entity) for name, kind, entity in reversed(titled) for part in name.split()}
+    names |= {name: (kind, entity) for name, kind, entity in titled}
+    words = list(_WORD.finditer(text)) if names else []
+    for word, after in zip(words, [*words[1:], None]):
+        start, end = word.span()
+        if after and text[end : after.start()] == " " and text[start : after.end()].lower() in names:
+            end = after.end()
+        if text[start:end].lower() in names:
+            add(start, end, *names[text[start:end].lower()])
+    return found
 
 
 def canonical(kind: str, value: str) -> str:
     """What all notations of an entity have in common."""
-    if kind in ("card", "phone", "ssn"):
+    if kind == "phone":
+        digits = re.sub(r"\D", "", value.replace("(0)", ""))
+        return "+" + digits if value.startswith("+") else re.sub("^00", "+", digits)
+    if kind in ("card", "ssn"):
         return re.sub(r"\D", "", value)
     return value if kind == "secret" else value.lower()
 
@@ -94,8 +131,10 @@ def draw(key: bytes, kind: str, entity: str, attempt: int) -> str:
         names = _FIRST_NAMES[kind, script]
         last = "".join(_SYLLABLES[script][pick(16)] for _ in range(3 + attempt))
         return f"{names[pick(len(names))].lower()} {last}" if " " in entity else last
-    if kind == "phone":  # the country code stays
-        return "".join(c if i < len(entity) - 10 else str(pick(10)) for i, c in enumerate(entity + "0" * longer))
+    if kind == "phone":  # the country code or trunk zero stays
+        code = _COUNTRY.match(entity)
+        kept = code.end() if code else int(entity[0] == "0") or max(0, len(entity) - 10)
+        return entity[:kept] + str(1 + pick(9)) + "".join(str(pick(10)) for _ in range(len(entity) - kept - 1 + longer))
     hexadecimal = kind == "secret" and re.fullmatch("[0-9a-fA-F]+", entity)
     name, at, domain = entity.partition("@") if kind == "email" else (entity, "", "")
     if not any(map(str.isalnum, name)):
@@ -128,8 +167,8 @@ def draw(key: bytes, kind: str, entity: str, attempt: int) -> str:
 def in_notation(kind: str, original: str, surrogate: str) -> str:
     """The surrogate with the separators and letter case of the original mention."""
     if kind in ("card", "phone", "ssn"):
-        digits = iter(surrogate)
-        return re.sub(r"\d", lambda _: next(digits), original) + "".join(digits)
+        digits = iter(("00" if surrogate[0] == "+" and original[0] != "+" else "") + surrogate.lstrip("+"))
+        return re.sub(r"\(0\)|\d", lambda m: m[0] if m[0] == "(0)" else next(digits), original) + "".join(digits)
     if kind in ("male", "female"):
         return surrogate.upper() if original.isupper() else surrogate.title()
     if kind == "email" and original != original.lower():
@@ -137,6 +176,12 @@ def in_notation(kind: str, original: str, surrogate: str) -> str:
     return surrogate
 
 
+def surrogate_of_part(entity: str, original: str, surrogate: str) -> str:
+    """The word of a full name's surrogate that stands for one word of the name."""
+    words = entity.split(" ")
+    return surrogate.split(" ")[words.index(original.lower())] if len(words) == 2 and " " not in original else surrogate
+
+
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     """``kind``, ``entity`` and a ``surrogate`` that no other entity has and that is no entity itself."""
 
@@ -170,8 +215,8 @@ def replace_entities(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_c
     def detected(batches):
         for batch in batches:
             rows = [
-                (doc, start, end, kind, text[start:end], canonical(kind, text[start:end]))
-                for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()) for start, end, kind in find_entities(text)
+                (doc, start, end, kind, text[start:end], entity)
+                for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()) for start, end, kind, entity in find_entities(text)
             ]
             columns = list(zip(*rows)) or [()] * 6
             kinds = [pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.string(), pa.string()]
@@ -181,7 +226,7 @@ def replace_entities(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_c
     surrogates = assign_surrogates(mentions.select("kind", "entity").distinct(), key)
     edits = (
         mentions.distinct().join(surrogates, ["kind", "entity"])
-        .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind", "original", "surrogate"))).alias("edits"))
+        .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind", "original", "entity", "surrogate"))).alias("edits"))
     )
 
     def edited(batches):
@@ -191,7 +236,8 @@ def replace_entities(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_c
                 parts, at, n = [], 0, 0
                 for e in edits or ():
                     if e["start"] >= at and text and text[e["start"] : e["end"]] == e["original"]:  # rows may share an id
-                        parts += [text[at : e["start"]], in_notation(e["kind"], e["original"], e["surrogate"])]
+                        surrogate = surrogate_of_part(e["entity"], e["original"], e["surrogate"]) if e["kind"] in ("male", "female") else e["surrogate"]
+                        parts += [text[at : e["start"]], in_notation(e["kind"], e["original"], surrogate)]
                         at, n = e["end"], n + 1
                 out.append("".join([*parts, text[at:]]) if n else text)
                 counts.append(n)

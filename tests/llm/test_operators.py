@@ -164,6 +164,30 @@ def test_surrogates_of_different_entities_differ(spark):
     assert len({r.surrogate for r in rows}) == len({r.entity for r in rows}) == 400
 
 
+def test_phone_numbers_of_many_countries():
+    # Made-up numbers, and digits that are none.
+    for number in ("+44 20 7946 0958", "+33 1 23 45 67 89", "030 1234567", "+14155550143", "+44 (0)20 7946 0958", "01.23.45.67.89", "(030) 123 456 78", "0049 30 1234567", "+1 (202) 555-0143", "202-555-0143", "+34 912 345 678", "+4915112345678"):
+        for text in (f"Call {number}.", f"{number} 10.20.30.40", f"({number})"):
+            at = text.index(number)
+            start, end, kind, entity = next(e for e in pii.find_entities(text) if e[2] == "phone")
+            assert (start, end) in ((at, at + len(number)), (at - 1, at + len(number))), text
+            new = pii.in_notation(kind, number, pii.draw(b"key", kind, entity, 0))
+            assert new != number and re.sub("[0-9]", "d", new) == re.sub("[0-9]", "d", number)
+            assert new.startswith(re.match(r"\+1 ?|\+\d\d|00\d\d|\(?0|", number)[0])
+    assert pii.canonical("phone", "0044 20 7946 0958") == pii.canonical("phone", "+44 (0)20 7946 0958")
+    for text in ("01.02.2023", "on 03-10-2024 12:30", "0.123456789", "00000000", "2024-01-02"):
+        assert not pii.find_entities(text)
+
+
+def test_names_without_a_title_go_too(spark):
+    # Made-up people.
+    text = "Mr. John Smith and Frau Weber met. John Smith left, then Smith called Weber; SMITH's Smithy stayed."
+    new = pii.replace_entities(spark.createDataFrame([(1, text)], "doc_id long, text string"), b"key").first().text
+    first, last, other = re.match(r"Mr. (\w+) (\w+) and Frau (\w+) met", new).groups()
+    assert new == f"Mr. {first} {last} and Frau {other} met. {first} {last} left, then {last} called {other}; {last.upper()}'s Smithy stayed."
+    assert not {first, last, other} & {"John", "Smith", "Weber"}
+
+
 def test_every_entity_gets_a_surrogate(spark):
     # More made-up surnames than names of three syllables, and made-up credentials without letters or digits.
     rows = [("male", f"name{i}") for i in range(4500)] + [("secret", c * 12) for c in "_.-=٣"] + [("email", "_@_.example")]
