@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences.
 
-Each stage works on all documents its predecessor kept. :func:`run` writes every stage's result to the
+Each stage works on all documents its predecessor kept. Rows that share an id, or have none, stay in the
+quality stage if any of them is good. The exact-copy stage leaves one row of each id and text, and rows
+without an id stay there if no other row has their text. :func:`run` writes every stage's result to the
 shared folder before the next one starts, so a lost executor costs no earlier stage again.
 """
 
@@ -18,20 +20,30 @@ from rarebalance.llm.quality import score_quality
 from rarebalance.workspace import materialize
 
 
+def _among(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents whose id, null too, is among the kept ones."""
+    return docs.join(kept.select(F.col("doc_id").alias("kept_id")), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
     scores = score_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.join(scores.where("predicted = 1").select("doc_id"), "doc_id", "left_semi")
+    return _among(docs, scores.where("predicted = 1"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text, compared without white space."""
-    return docs.join(mark_exact_copies(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """One row of each text, compared without white space."""
+    def key(digest):
+        return F.concat_ws(" ", digest, F.col("doc_id").cast("string"))
+
+    kept = mark_exact_copies(docs).where("kept").select(key(F.col("text_sha256")).alias("key"))
+    digest = F.sha2(F.translate(F.coalesce("text", F.lit("")), " \t\n\v\f\r", "").cast("binary"), 256)
+    return docs.withColumn("key", key(digest)).join(kept, "key", "left_semi").dropDuplicates(["key"]).drop("key")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group that shares most of its five-word shingles."""
-    return docs.join(link_similar_texts(docs).where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return _among(docs, link_similar_texts(docs).where("doc_id <=> component_id"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -210,7 +210,8 @@ def replace_entities(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_c
 
     Null texts stay null; rows without entities come back unchanged, repeated rows alike.
     """
-    texts = texts_of(docs, id_col, text_col)
+    # Rows may share an id or have none, so the text is part of the key.
+    texts = texts_of(docs, id_col, text_col).withColumn("doc_id", F.xxhash64("doc_id", "text"))
 
     def detected(batches):
         for batch in batches:
@@ -243,7 +244,7 @@ def replace_entities(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_c
                 counts.append(n)
             yield pa.RecordBatch.from_arrays([batch["rest"], pa.array(out, pa.string()), pa.array(counts, pa.int64())], ["rest", "text", "n_replaced"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.struct(*(c for c in docs.columns if c != text_col)).alias("rest"))
+    rows = docs.select(F.xxhash64(F.col(id_col).cast("long"), F.coalesce(F.col(text_col), F.lit(""))).alias("doc_id"), F.col(text_col).alias("text"), F.struct(*(c for c in docs.columns if c != text_col)).alias("rest"))
     rest = rows.schema["rest"].dataType.simpleString()
     return rows.join(edits, "doc_id", "left").select("rest", "text", "edits").mapInArrow(edited, f"rest {rest}, text string, n_replaced long").select(
         *(F.col("text").alias(c) if c == text_col else F.col("rest")[c].alias(c) for c in docs.columns), "n_replaced"

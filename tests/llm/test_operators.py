@@ -11,6 +11,7 @@ from math import log10
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from rarebalance.llm import bpe, exact, jaccard, licenses, lines, lm, packing, pii, quality, repeats
 
 SCHEMA = "doc_id long, text string, source string, n_chars long, edits string, ids string"
@@ -222,6 +223,19 @@ def test_common_lines_go_whatever_the_size_of_the_host(spark):
     assert texts[3] == story.format(3) and texts[500] == story.format(500) and 2000 not in texts
 
 
+def test_stages_keep_rows_without_an_id_and_one_of_repeated_rows(spark, tmp_path):
+    # Made-up texts, one with an address.
+    rows = [(None, "No id, but mail ann.lee@host.example"), (None, "Another text without an id"), (1, "Said twice"), (1, "Said twice"), (2, "Said  twice"), (None, "Said twice"), (None, "Twice without an id"), (None, "Twice without an id")]
+    df = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.keep_good(spark, df, str(tmp_path)).count() == len(rows)
+    once = corpus_pipeline.drop_exact_copies(spark, df, "")
+    found = sorted(re.sub(r"\s", "", r.text) for r in once.collect())
+    assert found == sorted({re.sub(r"\s", "", t) for _, t in rows})
+    assert corpus_pipeline.drop_near_copies(spark, once, "").count() == 4
+    assert not corpus_pipeline.replace_personal_data(spark, once, "").where("text like '%ann.lee%'").count()
+
+
 def test_held_out_quality(spark, sf01):
     labels = spark.read.parquet(f"{sf01}/labels.parquet")
     scores = quality.score_quality(spark.read.parquet(f"{sf01}/documents.parquet"), labels)
