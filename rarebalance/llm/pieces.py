@@ -23,13 +23,16 @@ from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as protobuf
 
 from rarebalance.llm.blocks import blocks, read_documents, texts_of
+from rarebalance.llm.bpe import gather
 
 #: How a space is written in pieces.
 SPACE = "▁"
 #: Piece types of the model format: made by merging, user-defined, single byte.
 _NORMAL, _USER_DEFINED, _BYTE = 1, 4, 6
 #: Words whose pieces a task remembers before it starts anew.
-_REMEMBERED = 1 << 19
+_REMEMBERED = 1 << 18
+#: Text bytes whose pieces and spans a task holds at once; they take some twenty times as much.
+_ENCODED_BYTES = 2 << 20
 
 
 @dataclass
@@ -129,16 +132,19 @@ class PieceModel:
         follows[self.byte_ids[0x80:0xC0]] = True
         return width, follows
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of ids that :meth:`encode` returned; only the space put before it is dropped."""
-        text = b"".join(map(self._bytes.__getitem__, ids)).decode()
+        joined, starts, lengths = self._bytes
+        text = joined[gather(starts[ids], lengths[ids])].tobytes().decode()
         return text[1:] if self.dummy_prefix and text.startswith(" ") else text
 
     @cached_property
-    def _bytes(self) -> list[bytes]:
-        """What each id adds to a decoded text."""
+    def _bytes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What the ids add to a decoded text: all of it joined, and where each id's part starts and how long it is."""
         values = {i: bytes([value]) for value, i in enumerate(self.byte_ids)}
-        return [values.get(i, piece.replace(SPACE, " ").encode()) for i, piece in enumerate(self.pieces)]
+        parts = [values.get(i, piece.replace(SPACE, " ").encode()) for i, piece in enumerate(self.pieces)]
+        lengths = np.array([len(part) for part in parts])
+        return np.frombuffer(b"".join(parts), np.uint8), np.cumsum(lengths) - lengths, lengths
 
 
 def _byte_offsets(text: str) -> np.ndarray:
@@ -170,16 +176,16 @@ def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
 
     def encoded(batches):
         encode = piece_model(model).encode
-        for _, batch in blocks(batches):
+        for _, batch in blocks(batches, _ENCODED_BYTES):
             found = [encode(text) for text in batch["text"].to_pylist()]
             offsets = pa.array(np.cumsum([0, *(len(ids) for ids, _, _ in found)]), pa.int32())
             lists = [
                 pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([*column, np.zeros(0, kind)]).astype(kind)))
-                for column, kind in zip(zip(*found), (np.int32, np.int64, np.int64))
+                for column, kind in zip(zip(*found), (np.int32, np.int32, np.int32))
             ]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *lists], ["doc_id", "ids", "starts", "ends"])
 
-    return texts_of(docs, id_col, text_col).mapInArrow(encoded, "doc_id long, ids array<int>, starts array<long>, ends array<long>")
+    return texts_of(docs, id_col, text_col).mapInArrow(encoded, "doc_id long, ids array<int>, starts array<int>, ends array<int>")
 
 
 def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
@@ -188,8 +194,7 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
     def joined(batches):
         decode = piece_model(model).decode
         for batch in batches:
-            ends = batch["ids"].offsets.to_numpy().tolist()
-            ids = batch["ids"].values.to_pylist()
+            ids, ends = batch["ids"].values.to_numpy(), batch["ids"].offsets.to_numpy()
             texts = pa.array([decode(ids[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], texts], ["doc_id", "ids", "decoded"])
 
