@@ -16,6 +16,9 @@ INFINITY_PATTERN = r"\A[+-]?(inf|infinity)\z"
 MISSING_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan",
                   "#N/A", "#NA", "<NA>", "None"]
 
+# The same for a file whose columns have no declared types: also the marks of spreadsheets and C runtimes.
+UNTYPED_MISSING_TOKENS = [*MISSING_TOKENS, "#N/A N/A", "-1.#IND", "-1.#QNAN", "1.#IND", "1.#QNAN"]
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -23,6 +23,9 @@ POSITION_BUCKETS = 1 << 20
 # Buckets per group for value-ordered running totals, cut at approximate quantiles.
 VALUE_BUCKETS = 256
 
+# Accuracy of the sketch that brackets exact quantiles: it misses a rank by at most n / SKETCH_ACCURACY.
+SKETCH_ACCURACY = 10_000
+
 
 def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(f"`{n}`") for n in names]
@@ -127,9 +130,12 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], value_col: str,
     probs = [i / buckets for i in range(1, buckets)]
     cuts = df.groupBy(*groups).agg(
         F.percentile_approx(F.col(value_col), probs, accuracy).alias("_cuts"))
-    tagged = df.join(cuts, list(group_cols)).withColumn(
-        "_bucket", F.size(F.filter("_cuts", lambda c: c < F.col(value_col)))
-    ).drop("_cuts")
+    step = math.isqrt(buckets)  # the cuts are searched in two steps of about this many
+    cuts = cuts.withColumn("_every", F.filter("_cuts", lambda c, i: i % step == step - 1))
+    value = F.col(value_col)
+    coarse = step * F.size(F.filter("_every", lambda c: c < value))
+    bucket = coarse + F.size(F.filter(F.slice("_cuts", coarse + 1, F.lit(step)), lambda c: c < value))
+    tagged = df.join(cuts, list(group_cols)).withColumn("_bucket", bucket).drop("_cuts", "_every")
     totals = tagged.groupBy(*groups, "_bucket").agg(
         *[F.sum(c).alias(f"_t_{c}") for c in count_cols])
     by_bucket = Window.partitionBy(*groups).orderBy("_bucket")
@@ -148,37 +154,36 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
                     probs: Sequence[float], names: Sequence[str]) -> DataFrame:
     """Quantiles by linear interpolation at position (n - 1) * p of each group's sorted values.
 
-    Values are counted per distinct value and running counts give each distinct value the range of
-    ranks it occupies. Each value then emits only the order statistics that fall in its range (the
-    two around each position), so the whole group is never gathered in one place.
+    ``probs`` ascend. A sketch brackets every position; each stretch of values between two brackets is
+    only counted, and just the few values within a bracket are put in order. Groups of a few thousand
+    values are ordered whole.
     """
     groups = list(group_cols)
     gcols = _cols(groups)
-    distinct = df.groupBy(*gcols, F.col(value_col)).agg(F.count(F.lit(1)).alias("_c"))
-    sizes = distinct.groupBy(*gcols).agg(F.sum("_c").alias("_n"))
-    cum = running_totals(distinct, groups, value_col, ["_c"]).join(sizes, groups)
-    prob_array = F.array(*[F.lit(float(p)) for p in probs])
-    first_rank = F.col("cum__c") - F.col("_c")          # 0-based rank of the value's first copy
-    last_rank = F.col("cum__c") - 1
-
-    def position(i):
-        return (F.col("_n") - 1) * F.element_at(prob_array, i + 1)
-
-    def covers(i):
-        lo, hi = F.floor(position(i)), F.ceil(position(i))
-        return ((lo >= first_rank) & (lo <= last_rank)) | ((hi >= first_rank) & (hi <= last_rank))
-
-    hits = cum.select(*gcols, F.col(value_col), "_n", first_rank.alias("_r0"), last_rank.alias("_r1"),
-                      F.explode(F.filter(F.sequence(F.lit(0), F.lit(len(probs) - 1)), covers)).alias("_i"))
-    pos = (F.col("_n") - 1) * F.element_at(prob_array, F.col("_i") + 1)
-    lo, hi = F.floor(pos), F.ceil(pos)
-    v = F.col(value_col)
-    picked = hits.groupBy(*gcols, "_i").agg(
-        F.max(F.when((lo >= F.col("_r0")) & (lo <= F.col("_r1")), v)).alias("_lo"),
-        F.max(F.when((hi >= F.col("_r0")) & (hi <= F.col("_r1")), v)).alias("_hi"),
-        F.first(pos - lo).alias("_f"))
-    interp = F.when(F.col("_f") == 0, F.col("_lo")).otherwise(
-        F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_f"))
-    name_array = F.array(*[F.lit(n) for n in names])
-    long = picked.select(*gcols, F.element_at(name_array, F.col("_i") + 1).alias("_name"), interp.alias("_q"))
-    return long.groupBy(*gcols).pivot("_name", list(names)).agg(F.first("_q"))
+    slack = 3 / SKETCH_ACCURACY
+    around = [min(1.0, max(0.0, p + side)) for p in probs for side in (-slack, slack)]
+    v = F.col(f"`{value_col}`")
+    brackets = df.groupBy(*gcols).agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx(v, around, SKETCH_ACCURACY).alias("_marks"))
+    low, high = ([F.get("_marks", F.lit(2 * i + side)) for i in range(len(probs))] for side in (0, 1))
+    near = F.col("_n") <= SKETCH_ACCURACY // 2
+    for a, b in zip(low, high):
+        near = near | v.between(a, b)
+    zone = sum((v > b).cast("int") for b in high)
+    # In the order of (zone, value) a stretch that is only counted comes before the bracket above it.
+    counts = df.join(brackets, groups).groupBy(*gcols, "_n", zone.alias("_zone"), F.when(near, v).alias("_v")).agg(
+        F.count(F.lit(1)).alias("_c"))
+    upward = Window.partitionBy(*gcols).orderBy("_zone", F.col("_v").asc_nulls_first())
+    ranked = counts.withColumn("_end", F.sum("_c").over(upward)).where(F.col("_v").isNotNull())
+    at = []
+    for i, p in enumerate(probs):
+        position = (F.col("_n") - 1) * F.lit(float(p))
+        at += [F.max(F.when((rank < F.col("_end")) & (rank >= F.col("_end") - F.col("_c")), F.col("_v"))).alias(f"_{side}{i}")
+               for side, rank in (("lo", F.floor(position)), ("hi", F.ceil(position)))]
+    found = ranked.groupBy(*gcols, "_n").agg(*at)
+    out = []
+    for i, (p, name) in enumerate(zip(probs, names)):
+        position = (F.col("_n") - 1) * F.lit(float(p))
+        below, above, share = F.col(f"_lo{i}"), F.col(f"_hi{i}"), position - F.floor(position)
+        out.append(F.when(share == 0, below).otherwise(below + (above - below) * share).alias(name))
+    return found.select(*gcols, *out)

@@ -74,6 +74,9 @@ FEATURE_CATALOG = T.StructType(
     ]
 )
 
+# Insurance claims: text, boolean and number columns beside a text label.
+CLAIM_ID, CLAIM_LABEL, CLAIM_RARE = "claim_id", "outcome", "suspect"
+
 DECLARED = {
     "card_txn": CARD_TXN,
     "txn_export_raw": TXN_EXPORT_RAW,

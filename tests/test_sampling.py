@@ -128,8 +128,6 @@ def test_block_search_equals_single_block(spark, sf01):
 
 def test_generator_keeps_range_and_quality(spark, data_root):
     real = common.rare_clean(spark, f"{data_root}/sf0.1")
-    with pytest.raises(ValueError, match="need 124 rows"):  # too few for two components
-        fit_copula(real, schemas.FEATURES, components=2)
     model = fit_copula(real, schemas.FEATURES)
     samples = sample_copula(spark, model, 2000, seed=9)
     pdf = samples.toPandas()
@@ -140,21 +138,43 @@ def test_generator_keeps_range_and_quality(spark, data_root):
 
 
 def test_mixture_sampling_on_clustered_rows(spark):
-    import numpy as np
-    from rarebalance.operators.synthesizer import CopulaModel
+    from rarebalance.operators.mixture import generate_like, split_components
 
-    # Made-up scores from two clusters; a fitted mixture must reproduce both modes.
+    # Made-up scores from two clusters; the components must find and reproduce both.
     rng = np.random.default_rng(0)
     a = rng.normal(-2.0, 0.3, size=(300, 2))
     b = rng.normal(2.0, 0.3, size=(300, 2))
-    rows = [(float(x), float(y)) for x, y in np.vstack([a, b])]
-    df = spark.createDataFrame(rows, "x double, y double")
-    model = fit_copula(df, ["x", "y"], components=2, max_iter=100, seed=1)
-    assert isinstance(model, CopulaModel) and model.weights is not None
-    out = sample_copula(spark, model, 2000, seed=2).toPandas()
+    rows = [(i, float(x), float(y)) for i, (x, y) in enumerate(np.vstack([a, b]))]
+    df = spark.createDataFrame(rows, "id long, x double, y double")
+    parts = split_components(df, ["x", "y"], "id", 2).toPandas()
+    assert parts.groupby("component").x.agg(lambda x: (x > 0).mean()).isin([0.0, 1.0]).all()
+    out = generate_like(df, ["x", "y"], "id", 2000, components=2, seed=2).toPandas()
     share_low = ((out.x < 0) & (out.y < 0)).mean()
     share_high = ((out.x > 0) & (out.y > 0)).mean()
-    assert share_low > 0.35 and share_high > 0.35
+    assert share_low > 0.45 and share_high > 0.45
+    with pytest.raises(ValueError, match="need at least 4 rows, found 3"):
+        split_components(df.limit(3), ["x", "y"], "id", 2)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+def test_each_component_of_the_mixture_resembles_its_rows(spark, data_root, scale):
+    from rarebalance.plans import synthesis
+
+    folder = f"{data_root}/{scale}"
+    rows = synthesis.mixture_synthesizer(spark, folder, num_rows=1000, seed=5).persist()
+    real, made = (rows.where(F.col("source") == side) for side in ("real", "synthetic"))
+    expected = common.rare_clean(spark, folder)
+    assert real.select(F.col("row_id").alias("txn_id"), *schemas.FEATURES, "class").exceptAll(expected).isEmpty()
+    sizes = {(r.source, r.component): r["count"] for r in rows.groupBy("source", "component").count().collect()}
+    assert sorted(r.row_id for r in made.select("row_id").collect()) == list(range(1000))
+    total = expected.count()
+    assert sum(sizes["real", c] for c in (0, 1)) == total
+    for c in (0, 1):
+        assert sizes["real", c] >= 2 and abs(sizes["synthetic", c] / 1000 - sizes["real", c] / total) <= 0.02
+        part = made.where(F.col("component") == c).withColumn("batch_id", F.lit(0))
+        assert quality_report(real.where(F.col("component") == c), part, schemas.FEATURES, ["batch_id"]).first().overall >= 0.75
+    again = synthesis.mixture_synthesizer(spark, folder, num_rows=1000, seed=5)
+    assert again.exceptAll(rows).isEmpty()
 
 
 def test_synthesize_balance_laws(spark, sf01):
