@@ -206,7 +206,13 @@ def link_similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, id_co
     index = index.select("entry", "node", "band", "spare", (F.row_number().over(commonest) > F.col("spare")).alias("meets"))
     index = materialize(index, "shingle-index")
     nodes = index.select(F.col("node").alias("doc_id")).distinct()
-    sets = materialize(texts.join(nodes, "doc_id").mapInArrow(listed, "node long, shingles array<long>"), "shingle-sets")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        """The similar ones among pairs that share enough entries; only the texts of these are read again."""
+        pairs = materialize(pairs, "close-pairs")
+        close = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "close-documents")
+        sets = materialize(texts.join(close, "doc_id").mapInArrow(listed, "node long, shingles array<long>"), "shingle-sets")
+        return materialize(_similar(pairs, sets, percent), "similar-pairs")
 
     links, parts = None, nodes.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
     for all_pairs in (False, True):
@@ -221,7 +227,7 @@ def link_similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, id_co
             chosen = F.array_distinct(F.array(*(of(c) for c in "xy" for of in (F.min, F.max))))
             pairs = held.join(hubs, "entry").groupBy("node", "band").agg(chosen.alias("hubs")).select("node", "band", F.explode("hubs").alias("hub")).where("node <> hub")
         pairs = pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"), "band").distinct()
-        found = materialize(_similar(_sharing(pairs, index), sets, percent), "similar-pairs")
+        found = similar(_sharing(pairs, index))
         links = links.union(found) if links else found
         components = connected_components(links)
         parts = materialize(nodes.select(F.col("doc_id").alias("node")).join(components, "node", "left").select("node", F.coalesce("component", "node").alias("component")), "components")
