@@ -9,18 +9,20 @@ the corpus reaches its bucket once per block. Lastly each document drops the byt
 
 from __future__ import annotations
 
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarebalance.llm.blocks import blocks, bucket_ends, from_steps, pack, read_documents, shuffle_partitions, steps, texts_of, unpack
+from rarebalance.llm.bpe import gather
 from rarebalance.workspace import materialize
 
 #: Bytes of an anchor.
 GRAM = 20
 _CHUNK = 1 << 19
+#: Pairs of strings whose bytes are compared at once.
+_VERIFIED = 1 << 15
 #: Text bytes whose strings are compared at once; each takes some forty bytes of memory.
 _COMPARED_BYTES = 2 << 20
 _BYTES = np.random.default_rng(7).integers(1 << 63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -115,11 +117,21 @@ def repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
     return found.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
 
 
-def _later(ids: np.ndarray, starts: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Which strings have an equal one in a smaller document, or earlier in the same."""
-    order = np.lexsort((starts, ids, keys))
-    later = np.zeros(len(keys), bool)
-    later[order[1:]] = keys[order[1:]] == keys[order[:-1]]
+def later_strings(data: np.ndarray, positions: np.ndarray, length: int) -> np.ndarray:
+    """Which strings of ``length`` bytes equal one before them; they start at the given places of ``data``."""
+    hashes = np.empty(max(0, len(data) - length + 1), np.uint64)
+    for start in range(0, len(hashes), _CHUNK):
+        hashes[start : start + _CHUNK] = gram_hashes(data[start : start + _CHUNK + length - 1], length)
+    keys = hashes[positions]
+    del hashes
+    order = np.argsort(keys, kind="stable")
+    again = np.flatnonzero(keys[order[1:]] == keys[order[:-1]])
+    later = np.zeros(len(positions), bool)
+    if len(again):
+        strings = np.lib.stride_tricks.sliding_window_view(data, length)
+        for part in np.array_split(again, len(again) // _VERIFIED + 1):  # equal hashes may come from different bytes
+            same = (strings[positions[order[part]]] == strings[positions[order[part + 1]]]).all(axis=1)
+            later[order[part[same] + 1]] = True
     return later
 
 
@@ -134,55 +146,53 @@ def _runs(ids: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray,
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` of byte spans whose strings all occur earlier; spans may overlap."""
-    buckets = 8 * shuffle_partitions(texts.sparkSession)
+    buckets = 16 * shuffle_partitions(texts.sparkSession)
 
     def compared(batches):
         for block, batch in blocks(batches, _COMPARED_BYTES):
-            ids, starts, keys, owners, datas = [], [], [], [], {}
+            batch = batch.sort_by("doc_id")
+            ids, starts, owners, places, datas, size = [], [], [], [], [], 0
             for doc, text, marked in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), batch["anchors"].to_pylist()):
                 data = np.frombuffer(text.encode(), np.uint8)
                 at, found = anchors(data, length)
                 chosen = np.flatnonzero(np.isin(at, marked))
                 if len(chosen):
-                    datas[doc] = data
                     ids.append(np.full(len(chosen), doc))
                     starts.append(chosen)
-                    keys.append(gram_hashes(data, length)[chosen])
                     owners.append(found[chosen])
+                    places.append(chosen + size)
+                    datas.append(data)
+                    size += len(data)
             if not ids:
                 continue
-            ids, starts, keys, owners = map(np.concatenate, (ids, starts, keys, owners))
-            later = _later(ids, starts, keys)
+            data, (ids, starts, owners, places) = np.concatenate(datas), map(np.concatenate, (ids, starts, owners, places))
+            later = later_strings(data, places, length)
             rows = [(block % buckets, True, pack(*_runs(ids[later], starts[later], length)))]
-            ids, starts, owners = ids[~later], starts[~later], owners[~later]
-            cut = np.flatnonzero((np.diff(ids) != 0) | (np.diff(starts) != 1) | (owners[1:] != owners[:-1])) + 1
+            ids, starts, owners, places = ids[~later], starts[~later], owners[~later], places[~later]
+            cut = np.flatnonzero((np.diff(places) != 1) | (np.diff(ids) != 0) | (owners[1:] != owners[:-1])) + 1
             first, counts = np.concatenate([[0], cut]), np.diff(np.concatenate([[0], cut, [len(ids)]]))
             to = ((owners[first] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
             for bucket in np.unique(to):
                 own = np.flatnonzero(to == bucket)
-                doc, start, n = ids[first[own]], starts[first[own]], counts[own]
-                joined = b"".join(datas[d][s : s + k + length - 1].tobytes() for d, s, k in zip(doc.tolist(), start.tolist(), n.tolist()))
+                doc, start, place, n = ids[first[own]], starts[first[own]], places[first[own]], counts[own]
+                joined = data[gather(place, n + length - 1)].tobytes()
                 rows.append((int(bucket), False, pack(doc, start, n, joined)))
             yield _messages(rows)
 
     def matched(table: pa.Table) -> pa.Table:
-        spans, ids, starts, keys = [], [], [], []
-        for settled, body in zip(table["settled"].to_pylist(), table["body"].to_pylist()):
-            parts = unpack(body)
-            if settled:
-                spans.append(parts)
-                continue
-            doc, start, n, joined = parts
+        parts = [(settled, unpack(body)) for settled, body in zip(table["settled"].to_pylist(), table["body"].to_pylist())]
+        spans, asked = [p for settled, p in parts if settled], [p for settled, p in parts if not settled]
+        if asked:
+            doc, start, n = (np.concatenate([p[i] for p in asked]) for i in range(3))
+            data = np.frombuffer(b"".join(p[3] for p in asked), np.uint8)
             sizes = n + length - 1
-            begins = np.cumsum(sizes) - sizes
-            within = np.arange(int(n.sum())) - np.repeat(np.cumsum(n) - n, n)
-            keys.append(gram_hashes(np.frombuffer(joined, np.uint8), length)[np.repeat(begins, n) + within])
-            ids.append(np.repeat(doc, n))
-            starts.append(np.repeat(start, n) + within)
-        if ids:
-            ids, starts, keys = map(np.concatenate, (ids, starts, keys))
-            later = _later(ids, starts, keys)
-            spans.append(_runs(ids[later], starts[later], length))
+            place = np.cumsum(sizes) - sizes
+            order = np.lexsort((start, doc))
+            doc, start, n, place = doc[order], start[order], n[order], place[order]
+            later = np.flatnonzero(later_strings(data, gather(place, n), length))
+            ends = np.cumsum(n)
+            run = np.searchsorted(ends, later, side="right")
+            spans.append(_runs(doc[run], start[run] + later - (ends - n)[run], length))
         return pa.table([np.concatenate(c).astype(np.int64) for c in zip(*spans)], schema=_SPANS)
 
     near = texts.join(repeated_anchors(texts, length), "doc_id")
