@@ -15,7 +15,7 @@ from rarebalance.llm.blocks import read_documents
 from rarebalance.llm.exact import mark_exact_copies
 from rarebalance.llm.jaccard import link_similar_texts
 from rarebalance.llm.packing import pack_corpus
-from rarebalance.llm.pii import replace_entities
+from rarebalance.llm.pii import replace_entities, surrogate_key
 from rarebalance.llm.quality import score_quality
 from rarebalance.workspace import materialize
 
@@ -48,7 +48,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with surrogates for personal data, their length counted anew."""
-    replaced = replace_entities(docs, key=b"surrogates").drop("n_replaced")
+    replaced = replace_entities(docs, surrogate_key(spark)).drop("n_replaced")
     return replaced.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -32,7 +32,7 @@ _NORMAL, _USER_DEFINED, _BYTE = 1, 4, 6
 #: Words whose pieces a task remembers before it starts anew.
 _REMEMBERED = 1 << 18
 #: Text bytes whose pieces and spans a task holds at once; they take some twenty times as much.
-_ENCODED_BYTES = 2 << 20
+_ENCODED_BYTES = 1 << 20
 
 
 @dataclass

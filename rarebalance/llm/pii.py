@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+import secrets
 from bisect import bisect
 from functools import reduce
 from itertools import zip_longest
@@ -26,6 +27,7 @@ from rarebalance.llm.blocks import read_documents, texts_of
 from rarebalance.workspace import materialize
 
 _MALE, _FEMALE = r"Mr\.?|Herrn?|Monsieur|Señor|Sr\.|господин", r"Mrs\.?|Ms\.?|Miss|Frau|Madame|Mme|Señora|Sra\.|госпожа"
+_DEGREE = r"(?:Dr|Prof)\.?"
 _NAME = r"[^\W\d_a-zа-яß-ÿ][^\W\d_]+"
 #: A digit of a number with the separators before it, and the start of another number after a space.
 _NEXT, _OTHER = r"(?:\(0\)|[ ./()-]){0,3}\d", r" \(?0[1-9](?:[ ./()-]{0,2}\d){6}"
@@ -43,26 +45,32 @@ _COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|
 #: Kind, a character that must occur for the pattern to be tried (or none), and the pattern.
 DETECTORS = (
     ("email", "@", re.compile(r"(?<![\w.+-])[\w+-][\w.+-]*@(?:[\w-]+\.)+[^\W\d_]{2,}")),
-    ("secret", "", re.compile(r"(?i)(?:token|secret|password|api_?key|access_?key)\s*[=:]\s*[\"']([\w+/.=-]{12,})[\"']")),
+    ("secret", "", re.compile(r"(?i)(?:token|secret|password|api_?key|access_?key)\s*[=:]\s*(?:(?<=[\s=:])[\"'](?=[\w+/.=-]{12,}[\"'])|(?=[a-z+/_=-]*\d))([\w+/.=-]{11,}[\w+/=-])")),
     ("ip", ".", re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)", re.A)),
     ("ssn", "-", re.compile(r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])", re.A)),
     ("card", "", re.compile(rf"(?<![\w.-])(?!{_LONG_PHONE})\d(?:[ -]?\d){{12,18}}(?![\w-])", re.A)),
     ("phone", "", re.compile(_PHONE, re.A)),
-    ("male", "", re.compile(rf"(?<!\w)(?:{_MALE}) ({_NAME}(?: {_NAME})?)")),
-    ("female", "", re.compile(rf"(?<!\w)(?:{_FEMALE}) ({_NAME}(?: {_NAME})?)")),
+    ("male", "", re.compile(rf"(?<!\w)(?:{_MALE})(?: {_DEGREE})* (?!{_DEGREE} )({_NAME}(?: {_NAME})?)")),
+    ("female", "", re.compile(rf"(?<!\w)(?:{_FEMALE})(?: {_DEGREE})* (?!{_DEGREE} )({_NAME}(?: {_NAME})?)")),
+    ("person", "", re.compile(rf"(?<!\w)(?:{_DEGREE} )+(?!{_DEGREE} )({_NAME}(?: {_NAME})?)")),
 )
+#: Kinds of names; titles such as Dr. tell no gender.
+NAMES = ("male", "female", "person")
 _WORD = re.compile(rf"(?<!\w){_NAME}(?!\w)")
-_DIGIT, _TITLE = re.compile(r"\d", re.A).search, re.compile(rf"(?:{_MALE}|{_FEMALE}) ").search
+_DIGIT, _TITLE = re.compile(r"\d", re.A).search, re.compile(rf"(?:{_MALE}|{_FEMALE}|{_DEGREE}) ").search
 
 _FIRST_NAMES = {
     ("male", "latin"): "Adam Bruno Carl Daniel Erik Felix Hugo Ivan Jonas Leo Marco Noah Oscar Paul Simon Victor".split(),
     ("female", "latin"): "Ada Bella Clara Diana Emma Flora Greta Helen Irma Julia Laura Maria Nora Olga Rosa Sara".split(),
+    ("person", "latin"): "Alex Charlie Jamie Jules Kim Robin Sascha Toni".split(),
     ("male", "cyrillic"): "Антон Борис Виктор Глеб Денис Егор Иван Кирилл".split(),
     ("female", "cyrillic"): "Анна Вера Галина Дарья Елена Ирина Мария Ольга".split(),
+    ("person", "cyrillic"): "Валя Женя Саша Шура".split(),
 }
 #: Draws in an entity's own length; when all fail, its format is nearly used up and later draws are longer.
 _SAME_LENGTH = 6
-_SYLLABLES = {"latin": "ba den dor fel gar hol ker lan mar ner pol ren sel tor vin wel".split(), "cyrillic": "бар вол гор дам зор кар лен мир нов пол рад сел тур хол чер яр".split()}
+_SYLLABLES = {"latin": "ba den dor fel gar hol ker lan mar ner pol ren sel tor vin wel".split(), "cyrillic": "бар вол гор дам зор кар лен мир нов пол рад сел тур хол чер яр".split(), "greek": "βαρ γελ δομ ζαν θεκ καλ λαμ μιν νικ παρ ραν σολ ταν φιλ χαρ ψαλ".split(), "han": list("安博晨达恩方国海佳凯林明宁平山文")}
+_SCRIPTS = (("cyrillic", re.compile("[а-яё]")), ("greek", re.compile("[α-ωά-ώ]")), ("han", re.compile("[㐀-鿿]")))
 
 
 def find_entities(text: str) -> list[tuple[int, int, str, str]]:
@@ -75,7 +83,7 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
             found.insert(at, (start, end, kind, entity))
 
     for kind, needed, pattern in DETECTORS:
-        if needed not in text or not (has_title if kind in ("male", "female") else has_digit or kind in ("email", "secret")):
+        if needed not in text or not (has_title if kind in NAMES else has_digit or kind in ("email", "secret")):
             continue
         searched = text
         if kind == "phone" and found:  # a number may stand next to an entity of digits
@@ -84,7 +92,9 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
         for match in pattern.finditer(searched):
             start, end = match.span(match.lastindex or 0)
             add(start, end, kind, canonical(kind, text[start:end]))
-    titled = [(text[start:end].lower(), kind, entity) for start, end, kind, entity in found if kind in ("male", "female")]
+    people = [(kind, entity) for _, _, kind, entity in found if kind in NAMES]
+    found[:] = [(start, end, *(same_person(kind, entity, people) if kind in NAMES else (kind, entity))) for start, end, kind, entity in found]
+    titled = [(text[start:end].lower(), kind, entity) for start, end, kind, entity in found if kind in NAMES]
     names = {part: (kind, entity) for name, kind, entity in reversed(titled) for part in name.split()}
     names |= {name: (kind, entity) for name, kind, entity in titled}
     words = list(_WORD.finditer(text)) if names else []
@@ -97,6 +107,12 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     return found
 
 
+def same_person(kind: str, name: str, people: list[tuple[str, str]]) -> tuple[str, str]:
+    """The fullest name among a document's people that ``name`` is a part of; of equals the first with a gender."""
+    fits = [p for p in people if set(name.split()) <= set(p[1].split()) and (p[0] == kind or "person" in (p[0], kind))]
+    return max(fits, key=lambda p: (len(p[1].split()), p[0] != "person"))
+
+
 def canonical(kind: str, value: str) -> str:
     """What all notations of an entity have in common."""
     if kind == "phone":
@@ -126,9 +142,9 @@ def draw(key: bytes, kind: str, entity: str, attempt: int) -> str:
         if longer:  # the documentation range of the longer addresses
             return "2001:db8:" + ":".join(f"{1 + pick(65535):x}" for _ in range(6))
         return ".".join(str(1 + pick(254)) for _ in range(4))
-    if kind in ("male", "female"):
-        script = "cyrillic" if re.search("[а-яё]", entity) else "latin"
-        names = _FIRST_NAMES[kind, script]
+    if kind in NAMES:
+        script = next((name for name, letters in _SCRIPTS if letters.search(entity)), "latin")
+        names = _FIRST_NAMES.get((kind, script), _SYLLABLES[script])
         last = "".join(_SYLLABLES[script][pick(16)] for _ in range(3 + attempt))
         return f"{names[pick(len(names))].lower()} {last}" if " " in entity else last
     if kind == "phone":  # the country code or trunk zero stays
@@ -169,7 +185,7 @@ def in_notation(kind: str, original: str, surrogate: str) -> str:
     if kind in ("card", "phone", "ssn"):
         digits = iter(("00" if surrogate[0] == "+" and original[0] != "+" else "") + surrogate.lstrip("+"))
         return re.sub(r"\(0\)|\d", lambda m: m[0] if m[0] == "(0)" else next(digits), original) + "".join(digits)
-    if kind in ("male", "female"):
+    if kind in NAMES:
         return surrogate.upper() if original.isupper() else surrogate.title()
     if kind == "email" and original != original.lower():
         return "".join(s.upper() if o.isupper() else s for o, s in zip_longest(original, surrogate, fillvalue=""))
@@ -192,12 +208,13 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([draw(key, k, e, attempt) for k, e in rows], pa.string())], ["kind", "entity", "surrogate"])
         return drawn
 
+    pool = F.when(F.col("kind").isin(*NAMES), "name").otherwise(F.col("kind")).alias("pool")  # all names differ, whatever the gender
     settled, open_, attempt = [], entities, 0
     while True:
         drawn = open_.select("kind", "entity").mapInArrow(drawing(attempt), "kind string, entity string, surrogate string")
-        taken = reduce(DataFrame.unionByName, [entities.select("kind", F.col("entity").alias("surrogate")), *(s.select("kind", "surrogate") for s in settled)])
-        first = drawn.groupBy("kind", "surrogate").agg(F.min("entity").alias("entity"))
-        accepted = materialize(first.join(taken, ["kind", "surrogate"], "left_anti").select("kind", "entity", "surrogate"), "surrogates")
+        taken = reduce(DataFrame.unionByName, [entities.select(pool, F.col("entity").alias("surrogate")), *(s.select(pool, "surrogate") for s in settled)])
+        first = drawn.groupBy(pool, "surrogate").agg(F.min(F.struct("kind", "entity")).alias("first"))
+        accepted = materialize(first.join(taken, ["pool", "surrogate"], "left_anti").select("first.kind", "first.entity", "surrogate"), "surrogates")
         settled.append(accepted)
         open_ = materialize(open_.select("kind", "entity").join(accepted, ["kind", "entity"], "left_anti"), "open-entities")
         attempt += 1
@@ -237,7 +254,7 @@ def replace_entities(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_c
                 parts, at, n = [], 0, 0
                 for e in edits or ():
                     if e["start"] >= at and text and text[e["start"] : e["end"]] == e["original"]:  # rows may share an id
-                        surrogate = surrogate_of_part(e["entity"], e["original"], e["surrogate"]) if e["kind"] in ("male", "female") else e["surrogate"]
+                        surrogate = surrogate_of_part(e["entity"], e["original"], e["surrogate"]) if e["kind"] in NAMES else e["surrogate"]
                         parts += [text[at : e["start"]], in_notation(e["kind"], e["original"], surrogate)]
                         at, n = e["end"], n + 1
                 out.append("".join([*parts, text[at:]]) if n else text)
@@ -251,6 +268,15 @@ def replace_entities(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_c
     )
 
 
-def replace_in_stored_documents(spark: SparkSession, data_dir: str, key: bytes = b"surrogates") -> DataFrame:
+def surrogate_key(spark: SparkSession) -> bytes:
+    """The secret in the session setting ``rarebalance.surrogate.key``, or a new random one.
+
+    Whoever knows the key can test guesses against the surrogates. Set it to get the same ones in every run.
+    """
+    key = spark.conf.get("rarebalance.surrogate.key", None)
+    return key.encode() if key else secrets.token_bytes(32)
+
+
+def replace_in_stored_documents(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
     """All stored documents with their personal data replaced."""
-    return replace_entities(read_documents(spark, data_dir).select("doc_id", "text"), key)
+    return replace_entities(read_documents(spark, data_dir).select("doc_id", "text"), key or surrogate_key(spark))

@@ -189,6 +189,34 @@ def test_names_without_a_title_go_too(spark):
     assert not {first, last, other} & {"John", "Smith", "Weber"}
 
 
+def _replaced(spark, text):
+    return pii.replace_entities(spark.createDataFrame([(1, text)], "doc_id long, text string"), b"key").first().text
+
+
+def test_one_person_has_one_surrogate(spark):
+    # Made-up people.
+    new = _replaced(spark, "Mr. John Smith met Mrs. Lee. Mr. Smith left. Dr. Jane Miller saw Prof. Brown and Frau Dr. Weber; Mrs. Miller waved.")
+    first, last, lee, again, jane, miller, brown, weber, waved = re.fullmatch(
+        r"Mr. (\w+) (\w+) met Mrs. (\w+). Mr. (\w+) left. Dr. (\w+) (\w+) saw Prof. (\w+) and Frau Dr. (\w+); Mrs. (\w+) waved.", new).groups()
+    assert again == last and waved == miller and len({last, lee, miller, brown, weber}) == 5
+    assert not {first, last, lee, jane, miller, brown, weber} & {"John", "Smith", "Lee", "Jane", "Miller", "Brown", "Weber"}
+
+
+def test_names_keep_their_script_and_credentials_need_no_quotes(spark):
+    # Made-up people and credentials.
+    new = _replaced(spark, "Mr. Παπαδοπουλος and Mr. 王伟 use password: hunter2hunter2 and token = 'abc.def-12345'")
+    greek, han, password, token = re.fullmatch(r"Mr. (\w+) and Mr. (\w+) use password: (\w+) and token = '(\S+)'", new).groups()
+    assert re.fullmatch("[Α-Ωα-ω]+", greek) and re.fullmatch("[一-鿿]+", han)
+    assert password != "hunter2hunter2" and re.fullmatch(r"[a-z]{6}\d[a-z]{6}\d", password) and token != "abc.def-12345"
+    assert not pii.find_entities("password: see the administrator") and not pii.find_entities("secret: unquestionably")
+
+
+def test_names_differ_across_genders(spark):
+    rows = [(kind, f"{kind}{i}") for kind in pii.NAMES for i in range(300)]
+    found = pii.assign_surrogates(spark.createDataFrame(rows, "kind string, entity string"), b"key").collect()
+    assert len({r.surrogate for r in found}) == len(found) == 900
+
+
 def test_every_entity_gets_a_surrogate(spark):
     # More made-up surnames than names of three syllables, and made-up credentials without letters or digits.
     rows = [("male", f"name{i}") for i in range(4500)] + [("secret", c * 12) for c in "_.-=٣"] + [("email", "_@_.example")]
