@@ -49,6 +49,15 @@ def blocks(batches: Iterator[pa.RecordBatch], most: int = BLOCK_BYTES) -> Iterat
             start, k = end, k + 1
 
 
+def single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Number the rows of a task, each being a block already."""
+    first, k = TaskContext.get().partitionId() << 32, 0
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield first + k + i, batch.slice(i, 1)
+        k += batch.num_rows
+
+
 def _offsets(column: pa.Array) -> np.ndarray:
     kind = np.int64 if pa.types.is_large_string(column.type) or pa.types.is_large_binary(column.type) else np.int32
     return np.frombuffer(column.buffers()[1], kind)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, kind)
@@ -94,18 +103,20 @@ def exchange(
     answer: Callable[[list[bytes]], list[bytes]],
     merge: Callable[[bytes, list[bytes]], pa.Table],
     schema: str,
+    cut: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[int, pa.RecordBatch]]] = lambda batches: blocks(batches, EXCHANGE_BYTES),
 ) -> DataFrame:
     """Let blocks of ``docs`` (with a column ``text``) look up their keys in buckets.
 
     ``ask(block, buckets)`` returns what the block keeps and its question to each bucket;
     ``answer(questions)`` gets one bucket's questions and returns the answers in the same order;
     ``merge(kept, answers)`` gets a block's answers in the order of the buckets it asked.
+    ``cut`` numbers the blocks of a task.
     """
     # Several buckets to a partition keep a bucket small enough to be held by one task.
     count = 2 * shuffle_partitions(docs.sparkSession)
 
     def questions(batches):
-        for block, batch in blocks(batches, EXCHANGE_BYTES):
+        for block, batch in cut(batches):
             kept, asked = ask(batch, count)
             rows = [(block, block % count, False, kept), *((block, b, True, body) for b, body in sorted(asked.items()))]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _MESSAGES.types)], schema=_MESSAGES)
