@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarebalance.llm.blocks import (
-    bucket_ends, exchange, from_steps, pack, read_documents, shuffle_partitions, single_rows, steps, texts_of, unpack,
+    blocks, bucket_ends, exchange, from_steps, pack, read_documents, shuffle_partitions, single_rows, steps, texts_of, unpack,
 )
 from rarebalance.workspace import materialize
 
@@ -100,7 +100,7 @@ def numbered_words(texts: DataFrame, folds: int) -> DataFrame:
         body = pack(doc_ids, sizes, teaches, rank[codes], numbers[order], taught[order])
         return pa.table({"words": [sum(known)], "tokens": [int(sizes[teaches].sum())], "body": [body]})
 
-    return exchange(texts, ask, answer, merge, "words long, tokens long, body binary")
+    return exchange(texts, ask, answer, merge, "words long, tokens long, body binary", blocks)
 
 
 @dataclass(frozen=True)

@@ -96,8 +96,14 @@ def test_repeated_strings(docs):
     assert got == want and len(got[8]) < len(PASSAGE)
 
 
-def test_trigram_scores(docs):
-    tokens = {i: [*_words(t), " "] for i, t in _texts().items()}
+@pytest.mark.parametrize("long_text", [False, True])
+def test_trigram_scores(spark, docs, long_text):
+    texts = _texts()
+    if long_text:  # made-up words, more than are read in one go
+        draw = random.Random(3)
+        texts = {i: " ".join(f"w{draw.randrange(30)}" for _ in range(n)) for i, n in enumerate((1300, 512, 511, 0, 2, 1023, 1024))}
+        docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    tokens = {i: [*_words(t), " "] for i, t in texts.items()}
     taught = [t for i, t in tokens.items() if not lm.held_out(i, 10)]
     words, pairs = Counter(w for t in taught for w in t), Counter(p for t in taught for p in zip([" ", *t], t))
     triples = Counter(x for t in taught for x in zip([" ", *t], t, t[1:]))
