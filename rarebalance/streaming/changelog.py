@@ -29,7 +29,8 @@ def batch_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one if nothing has been written there."""
     try:
         return spark.read.schema(schema).parquet(path)
     except Exception as err:  # no folder yet: nothing has been written
@@ -42,7 +43,7 @@ def changes(spark: SparkSession, table_dir: str, schema) -> DataFrame:
     """Every row written so far, with the batch id that wrote it."""
     schema = spark.createDataFrame([], schema).schema if isinstance(schema, str) else schema
     with_batch = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    return _read_or_empty(spark, table_dir, with_batch)
+    return read_or_empty(spark, table_dir, with_batch)
 
 
 def current(spark: SparkSession, table_dir: str, schema, fold: Callable[[DataFrame], DataFrame],
@@ -54,7 +55,7 @@ def current(spark: SparkSession, table_dir: str, schema, fold: Callable[[DataFra
     ``compact_after`` batches have arrived since the last one.
     """
     log = changes(spark, f"{table_dir}/changes", schema)
-    manifest = _read_or_empty(spark, f"{table_dir}/snapshots/_manifest", T.StructType(
+    manifest = read_or_empty(spark, f"{table_dir}/snapshots/_manifest", T.StructType(
         [T.StructField("upto", T.LongType()), T.StructField("path", T.StringType())]))
     latest = manifest.orderBy(F.desc("upto")).limit(1).collect()
     upto = latest[0]["upto"] if latest else -1

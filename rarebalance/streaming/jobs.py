@@ -29,7 +29,7 @@ def _prepare(spark: SparkSession) -> None:
             spark.conf.set(key, ROCKSDB)
 
 
-def _source(spark: SparkSession, path: str, schema: T.StructType, required,
+def file_source(spark: SparkSession, path: str, schema: T.StructType, required,
             max_files: int | None) -> DataFrame:
     """A file stream with a declared schema, after checking the landed files have the required columns."""
     require_columns(spark.read.parquet(path).columns, required, path)
@@ -39,7 +39,7 @@ def _source(spark: SparkSession, path: str, schema: T.StructType, required,
     return reader.parquet(path)
 
 
-def _run(df: DataFrame, table_dir: str, mode: str = "update", state_partitions: int | None = None) -> None:
+def run_stream(df: DataFrame, table_dir: str, mode: str = "update", state_partitions: int | None = None) -> None:
     """Run the stream until the landed input is consumed, keeping state under ``table_dir``.
 
     A stateful stream fixes its number of state partitions when it first starts (the checkpoint
@@ -67,10 +67,10 @@ def ingest_clean(spark: SparkSession, source: str, table_dir: str,
     so the cleaned table is the smallest id per data row over the changelog. Returns that table.
     """
     _prepare(spark)
-    stream = _source(spark, source, schemas.CARD_TXN, schemas.REQUIRED, max_files_per_trigger)
+    stream = file_source(spark, source, schemas.CARD_TXN, schemas.REQUIRED, max_files_per_trigger)
     data = schemas.DATA_COLUMNS
     cleaned = stream.filter(complete(stream, data)).groupBy(*data).agg(F.min("txn_id").alias("txn_id"))
-    _run(cleaned, table_dir)
+    run_stream(cleaned, table_dir)
     schema = T.StructType([*[f for f in schemas.CARD_TXN.fields if f.name in data],
                            T.StructField("txn_id", T.LongType())])
 
@@ -84,9 +84,9 @@ def class_counts(spark: SparkSession, source: str, table_dir: str,
                  max_files_per_trigger: int | None = None, compact_after: int = COMPACT_AFTER) -> DataFrame:
     """Running count of distinct payments per class label (NULL its own label)."""
     _prepare(spark)
-    stream = _source(spark, source, schemas.CARD_TXN, ["txn_id", schemas.LABEL], max_files_per_trigger)
+    stream = file_source(spark, source, schemas.CARD_TXN, ["txn_id", schemas.LABEL], max_files_per_trigger)
     counts = stream.dropDuplicates(["txn_id"]).groupBy(schemas.LABEL).agg(F.count(F.lit(1)).alias("payments"))
-    _run(counts, table_dir)
+    run_stream(counts, table_dir)
     return current(spark, table_dir, "class int, payments long",
                    lambda rows: rows.groupBy(schemas.LABEL).agg(F.max("payments").alias("payments")),
                    compact_after)
@@ -100,13 +100,13 @@ def hourly_class_counts(spark: SparkSession, source: str, table_dir: str,
     and the payment ids seen so far, in RocksDB.
     """
     _prepare(spark)
-    stream = _source(spark, source, schemas.CARD_TXN, ["txn_id", "time", schemas.LABEL], max_files_per_trigger)
+    stream = file_source(spark, source, schemas.CARD_TXN, ["txn_id", "time", schemas.LABEL], max_files_per_trigger)
     hour = F.floor(F.col("time") / 3600).cast("int").alias("event_hour")
     hourly = stream.dropDuplicates(["txn_id"]).groupBy(hour).agg(
         F.count(F.lit(1)).alias("payments"),
         F.count_if(F.col(schemas.LABEL) == 1).alias("fraud"),
         F.count_if(F.col(schemas.LABEL).isNull()).alias("unlabelled"))
-    _run(hourly, table_dir)
+    run_stream(hourly, table_dir)
     final = current(spark, table_dir, "event_hour int, payments long, fraud long, unlabelled long",
                     lambda rows: rows.groupBy("event_hour").agg(
                         *[F.max(c).alias(c) for c in ("payments", "fraud", "unlabelled")]), compact_after)
@@ -123,14 +123,14 @@ def score_monitor(spark: SparkSession, source: str, labels: DataFrame, table_dir
     Replayed entries (same score_id) count once; entries without a score or a 0/1 label are left out.
     """
     _prepare(spark)
-    stream = _source(spark, source, schemas.MODEL_SCORES, ["score_id", "model", "txn_id", "score"],
+    stream = file_source(spark, source, schemas.MODEL_SCORES, ["score_id", "model", "txn_id", "score"],
                      max_files_per_trigger)
     label_of = (labels.filter(F.col(schemas.LABEL).isin(0, 1))
                 .groupBy("txn_id").agg(F.min(schemas.LABEL).alias("actual")))
     scored = stream.filter(F.col("score").isNotNull()).dropDuplicates(["score_id"]).join(label_of, "txn_id")
     counts = scored.groupBy("model", "actual", (F.col("score") > 0.5).cast("int").alias("predicted")) \
         .agg(F.count(F.lit(1)).alias("count"))
-    _run(counts, table_dir)
+    run_stream(counts, table_dir)
     final = current(spark, table_dir, "model string, actual int, predicted int, count long",
                     lambda rows: rows.groupBy("model", "actual", "predicted").agg(F.max("count").alias("count")),
                     compact_after)
@@ -148,7 +148,7 @@ def normalize_export_stream(spark: SparkSession, source: str, output_dir: str,
     The file sink commits each batch's files in its own log, so a replayed batch never adds rows
     twice; reading the folder back returns only committed files.
     """
-    stream = _source(spark, source, schemas.TXN_EXPORT_RAW, ["record_no"], max_files_per_trigger)
+    stream = file_source(spark, source, schemas.TXN_EXPORT_RAW, ["record_no"], max_files_per_trigger)
     normal = normalize_export(stream)
     query = (normal.writeStream.format("csv").option("header", True)
              .option("checkpointLocation", f"{output_dir}/_checkpoint")
