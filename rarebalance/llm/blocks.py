@@ -36,6 +36,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bucket_count(texts: DataFrame, each: int, least: int) -> int:
+    """Buckets for keys of ``texts``: one for every ``each`` bytes of text, so that a bucket does not grow with the corpus."""
+    return max(least, (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // each)
+
+
 def blocks(batches: Iterator[pa.RecordBatch], most: int = BLOCK_BYTES) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Number the blocks of a task. A recomputed task numbers the same rows alike."""
     first, k = TaskContext.get().partitionId() << 32, 0

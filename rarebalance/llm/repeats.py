@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarebalance.llm.blocks import blocks, bucket_ends, from_steps, pack, read_documents, shuffle_partitions, steps, texts_of, unpack
+from rarebalance.llm.blocks import blocks, bucket_count, bucket_ends, from_steps, pack, read_documents, shuffle_partitions, steps, texts_of, unpack
 from rarebalance.llm.bpe import gather
 from rarebalance.workspace import materialize
 
@@ -25,6 +25,10 @@ _CHUNK = 1 << 19
 _VERIFIED = 1 << 15
 #: Text bytes whose strings are compared at once; each takes some forty bytes of memory.
 _COMPARED_BYTES = 2 << 20
+#: Text bytes for each bucket of anchors, and for each bucket of strings.
+_ANCHOR_BUCKET, _STRING_BUCKET = 4 << 20, 1 << 19
+#: Strings whose hashes are put in order at once.
+_SORTED = 1 << 18
 _BYTES = np.random.default_rng(7).integers(1 << 63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _MESSAGE = "bucket long, settled boolean, body binary"
@@ -76,7 +80,7 @@ def _repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
     """``doc_id`` and the positions (``anchors``) of its anchors that occur more than once."""
-    buckets = 2 * shuffle_partitions(texts.sparkSession)
+    buckets = bucket_count(texts, _ANCHOR_BUCKET, 2 * shuffle_partitions(texts.sparkSession))
 
     def listed(batches):
         for block, batch in blocks(batches):
@@ -124,14 +128,21 @@ def later_strings(data: np.ndarray, positions: np.ndarray, length: int) -> np.nd
         hashes[start : start + _CHUNK] = gram_hashes(data[start : start + _CHUNK + length - 1], length)
     keys = hashes[positions]
     del hashes
-    order = np.argsort(keys, kind="stable")
-    again = np.flatnonzero(keys[order[1:]] == keys[order[:-1]])
     later = np.zeros(len(positions), bool)
-    if len(again):
-        strings = np.lib.stride_tricks.sliding_window_view(data, length)
-        for part in np.array_split(again, len(again) // _VERIFIED + 1):  # equal hashes may come from different bytes
-            same = (strings[positions[order[part]]] == strings[positions[order[part + 1]]]).all(axis=1)
-            later[order[part[same] + 1]] = True
+    slices = len(positions) // _SORTED + 1
+    ends = [((1 << 64) * i // slices) - 1 for i in range(1, slices + 1)]
+    for low, high in zip([0, *(end + 1 for end in ends)], ends):  # equal hashes lie in the same slice
+        own = np.flatnonzero((keys >= np.uint64(low)) & (keys <= np.uint64(high)))
+        hashed = keys[own]
+        order = np.argsort(hashed, kind="stable")
+        hashed = hashed[order]
+        again = np.flatnonzero(hashed[1:] == hashed[:-1])
+        if len(again):
+            order = own[order]
+            strings = np.lib.stride_tricks.sliding_window_view(data, length)
+            for part in np.array_split(again, len(again) // _VERIFIED + 1):  # equal hashes may come from different bytes
+                same = (strings[positions[order[part]]] == strings[positions[order[part + 1]]]).all(axis=1)
+                later[order[part[same] + 1]] = True
     return later
 
 
@@ -146,35 +157,45 @@ def _runs(ids: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray,
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` of byte spans whose strings all occur earlier; spans may overlap."""
-    buckets = 16 * shuffle_partitions(texts.sparkSession)
+    buckets = bucket_count(texts, _STRING_BUCKET, 16 * shuffle_partitions(texts.sparkSession))
 
     def compared(batches):
         for block, batch in blocks(batches, _COMPARED_BYTES):
             batch = batch.sort_by("doc_id")
-            ids, starts, owners, places, datas, size = [], [], [], [], [], 0
+            ids, begins, owners, places, datas, size = [], [], [], [], [], 0
             for doc, text, marked in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), batch["anchors"].to_pylist()):
                 data = np.frombuffer(text.encode(), np.uint8)
                 at, found = anchors(data, length)
                 chosen = np.flatnonzero(np.isin(at, marked))
                 if len(chosen):
-                    ids.append(np.full(len(chosen), doc))
-                    starts.append(chosen)
+                    ids.append(doc)
+                    begins.append(size)
                     owners.append(found[chosen])
                     places.append(chosen + size)
                     datas.append(data)
                     size += len(data)
             if not ids:
                 continue
-            data, (ids, starts, owners, places) = np.concatenate(datas), map(np.concatenate, (ids, starts, owners, places))
+            ids, begins, data = np.array(ids, np.int64), np.array(begins), np.concatenate(datas)
+            places = np.concatenate(places)
+            owners = np.concatenate(owners)
+
+            def located(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                """Document of each place, and the place's distance from its start."""
+                which = np.searchsorted(begins, at, side="right") - 1
+                return ids[which], at - begins[which]
+
             later = later_strings(data, places, length)
-            rows = [(block % buckets, True, pack(*_runs(ids[later], starts[later], length)))]
-            ids, starts, owners, places = ids[~later], starts[~later], owners[~later], places[~later]
-            cut = np.flatnonzero((np.diff(places) != 1) | (np.diff(ids) != 0) | (owners[1:] != owners[:-1])) + 1
-            first, counts = np.concatenate([[0], cut]), np.diff(np.concatenate([[0], cut, [len(ids)]]))
+            rows = [(block % buckets, True, pack(*_runs(*located(places[later]), length)))]
+            owners, places = owners[~later], places[~later]
+            # Strings of two documents never start side by side, since each lies within its own.
+            cut = np.flatnonzero((np.diff(places) != 1) | (owners[1:] != owners[:-1])) + 1
+            first, counts = np.concatenate([[0], cut]), np.diff(np.concatenate([[0], cut, [len(places)]]))
+            docs, starts = located(places[first])
             to = ((owners[first] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
             for bucket in np.unique(to):
                 own = np.flatnonzero(to == bucket)
-                doc, start, place, n = ids[first[own]], starts[first[own]], places[first[own]], counts[own]
+                doc, start, place, n = docs[own], starts[own], places[first[own]], counts[own]
                 joined = data[gather(place, n + length - 1)].tobytes()
                 rows.append((int(bucket), False, pack(doc, start, n, joined)))
             yield _messages(rows)

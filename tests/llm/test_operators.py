@@ -5,14 +5,17 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 from math import log10
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from rarebalance.llm import bpe, exact, jaccard, licenses, lines, lm, packing, pii, quality, repeats
+from rarebalance.llm.blocks import bucket_count
 
 SCHEMA = "doc_id long, text string, source string, n_chars long, edits string, ids string"
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -96,6 +99,21 @@ def test_repeated_strings(docs):
     assert got == want and len(got[8]) < len(PASSAGE)
 
 
+def test_comparing_strings_takes_little_memory():
+    data = np.tile(np.random.default_rng(1).integers(256, size=500_000, dtype=np.uint8), 2)  # made-up bytes, then the same again
+    positions = np.arange(len(data) - 99)
+    tracemalloc.start()
+    later = repeats.later_strings(data, positions, 100)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (later == (positions >= 500_000)).all() and peak < 30 * len(data)
+
+
+def test_buckets_follow_the_text(spark):
+    texts = spark.range(100).selectExpr("id as doc_id", "repeat('ab', 500) as text")
+    assert [bucket_count(texts, each, 8) for each in (1000, 5000, 10**9)] == [100, 20, 8]
+
+
 @pytest.mark.parametrize("long_text", [False, True])
 def test_trigram_scores(spark, docs, long_text):
     texts = _texts()
