@@ -9,7 +9,8 @@ indexed too, which finds segments that differ by one. The cheaper of the two all
 Each scheme has some segments to spare. A document may leave out that many subsets, because any partner
 shares one more than that: first those that are nearly empty, then those that most documents share.
 Candidates are then verified on their full shingle sets, first against one hub of each index entry,
-and between the components that remain apart.
+and between the components that remain apart. Pairs whose parity sketches differ in more bits than similar
+sets have differences are passed over, so a family of texts just below the limit is not read pair by pair.
 """
 
 from __future__ import annotations
@@ -23,10 +24,14 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rarebalance.llm.blocks import blocks, bucket_ends, from_steps, pack, read_documents, shuffle_partitions, steps, texts_of, unpack
+from rarebalance.llm.blocks import blocks, bucket_count, bucket_ends, from_steps, pack, read_documents, shuffle_partitions, steps, texts_of, unpack
 from rarebalance.llm.links import connected_components
 from rarebalance.workspace import materialize
 
+#: Text bytes of a block of the index, which holds some 200 index entries for each thousand, and for each of its buckets.
+_INDEXED_BYTES, _BUCKET_BYTES = 4 << 20, 1 << 20
+#: Columns of 64 bits in a sketch.
+_SKETCH = [f"sketch_{i}" for i in range(8)]
 #: Bits of an index entry that count. Entries that meet by chance only cost a comparison.
 _ENTRY_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 #: Weight of an index entry, in rows, if it is empty, and if it lets a pair with twice the allowed differences through.
@@ -60,6 +65,12 @@ def shingle_sets(texts: list[str], width: int) -> list[np.ndarray]:
     return sets
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of 512 classes of shingles, whether the set holds an odd number; one difference changes one bit."""
+    odd = np.bincount((shingles & np.uint64(511)).astype(np.int64), minlength=512) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 @lru_cache(maxsize=None)
 def bands(percent: int) -> list[int]:
     """Largest set size of each band; partners lie in the same band or in the next."""
@@ -118,11 +129,11 @@ def signatures(shingles: np.ndarray, band: int, percent: int) -> tuple[np.ndarra
 
 def _index(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Index entries held by two documents or more: ``entry``, ``node``, ``band``, ``spare``, ``holders``."""
-    buckets = 2 * shuffle_partitions(texts.sparkSession)
+    buckets = bucket_count(texts, _BUCKET_BYTES, 2 * shuffle_partitions(texts.sparkSession))
     tops = bands(percent)
 
     def entries(batches):
-        for _, batch in blocks(batches):
+        for _, batch in blocks(batches, _INDEXED_BYTES):
             columns, seen = [], set()
             batch = batch.sort_by("doc_id")  # of equal sets, the smallest id is indexed
             for node, shingles in zip(batch["doc_id"].to_pylist(), shingle_sets(batch["text"].to_pylist(), width)):
@@ -139,7 +150,7 @@ def _index(texts: DataFrame, width: int, percent: int) -> DataFrame:
             keys = np.concatenate([c[0] for c in columns])
             order = np.argsort(keys)
             keys = keys[order]
-            node, band, spare = (np.repeat(np.array([c[i] for c in columns], t), sizes)[order] for i, t in ((1, np.int64), (2, np.int16), (3, np.int64)))
+            node, band, spare = (np.repeat(np.array([c[i] for c in columns], t), sizes)[order] for i, t in ((1, np.int64), (2, np.int16), (3, np.int32)))
             ends = bucket_ends(keys, buckets)
             rows = [(b, pack(steps(k), *rest)) for b, (k, *rest) in enumerate(zip(*(np.split(x, ends) for x in (keys, node, band, spare)))) if len(k)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["bucket", "body"])
@@ -169,6 +180,14 @@ def _sharing(pairs: DataFrame, index: DataFrame) -> DataFrame:
     return pairs.join(left, ["a", "band"]).join(right, ["b", "band"]).where(enough).select("a", "b").distinct()
 
 
+def _near(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sketches differ in no more bits than similar sets of their sizes may have differences."""
+    left, right = (sketches.select(F.col("doc_id").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in ("n_shingles", *_SKETCH)]) for x in "ab")
+    differ = sum(F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in _SKETCH)
+    few = (100 + percent) * differ <= (100 - percent) * (F.col("n_shingles_a") + F.col("n_shingles_b"))
+    return pairs.join(left, "a").join(right, "b").where(few).select("a", "b").distinct()
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets are similar enough."""
     left, right = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
@@ -187,16 +206,18 @@ def link_similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, id_co
     def described(batches):
         for batch in batches:
             sets = shingle_sets(batch["text"].to_pylist(), width)
+            sketches = np.array([parity_sketch(s) for s in sets], np.int64).reshape(-1, len(_SKETCH))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary())],
-                ["doc_id", "n_shingles", "digest"],
+                [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
+                 *(pa.array(np.ascontiguousarray(bits)) for bits in sketches.T)],
+                ["doc_id", "n_shingles", "digest", *_SKETCH],
             )
 
     def listed(batches):
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(shingle_sets(batch["text"].to_pylist(), width), pa.list_(pa.uint64())).view(pa.list_(pa.int64()))], ["node", "shingles"])
 
-    members = materialize(texts.mapInArrow(described, "doc_id long, n_shingles long, digest binary"), "shingle-digests")
+    members = materialize(texts.mapInArrow(described, ", ".join(["doc_id long, n_shingles long, digest binary", *(f"{c} long" for c in _SKETCH)])), "shingle-digests")
     first = members.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))
 
     # Copies follow their first document. Without its most common entries, as many as it can spare, a
@@ -227,7 +248,7 @@ def link_similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, id_co
             chosen = F.array_distinct(F.array(*(of(c) for c in "xy" for of in (F.min, F.max))))
             pairs = held.join(hubs, "entry").groupBy("node", "band").agg(chosen.alias("hubs")).select("node", "band", F.explode("hubs").alias("hub")).where("node <> hub")
         pairs = pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"), "band").distinct()
-        found = similar(_sharing(pairs, index))
+        found = similar(_near(_sharing(pairs, index), members, percent))
         links = links.union(found) if links else found
         components = connected_components(links)
         parts = materialize(nodes.select(F.col("doc_id").alias("node")).join(components, "node", "left").select("node", F.coalesce("component", "node").alias("component")), "components")

@@ -161,6 +161,24 @@ def test_links_equal_those_of_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == {i: (len(s), component[i]) for i, s in enumerate(sets)}
 
 
+def test_texts_just_below_the_limit_are_not_read_pair_by_pair(spark, monkeypatch):
+    # Made-up texts that share about 70 % of their shingles with each other.
+    draw, pairs = random.Random(9), []
+    first = [f"w{i}" for i in range(40)]
+    rows = [(i, " ".join([*first, *(f"x{draw.randrange(10**6)}" for _ in range(7))])) for i in range(150)]
+    write = jaccard.materialize
+
+    def counted(df, name):
+        table = write(df, name)
+        if name == "close-pairs":
+            pairs.append(table.count())
+        return table
+
+    monkeypatch.setattr(jaccard, "materialize", counted)
+    found = jaccard.link_similar_texts(spark.createDataFrame(rows, "doc_id long, text string"), width=4, percent=85)
+    assert found.where("doc_id = component_id").count() == len(rows) and sum(pairs) < len(rows)
+
+
 def test_very_long_texts_are_indexed(spark):
     words = "concat_ws(' ', transform(sequence(1, 2000000 + id), x -> cast(x as string)))"
     index = jaccard._index(spark.range(2).selectExpr("id as doc_id", f"{words} as text"), width=4, percent=85)
