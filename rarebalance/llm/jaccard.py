@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ _SKETCH = [f"sketch_{i}" for i in range(8)]
 _ENTRY_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 #: Weight of an index entry, in rows, if it is empty, and if it lets a pair with twice the allowed differences through.
 _IDLE_COST, _MISS_COST = 1000, 10
+#: Holders of an index entry that are compared in one place, and pairs of them at once.
+_PART_HOLDERS, _PAIRS_AT_ONCE = 4096, 1 << 19
 _MIX = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3], np.uint64)
 
 
@@ -44,19 +47,23 @@ def _scramble(x: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(29))) * _MIX[2]
 
 
+class _WordHashes(dict):
+    """Hashes of words, each made when it is first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        return self.setdefault(word, xxhash.xxh3_64_intdigest(word))
+
+
 def shingle_sets(texts: list[str], width: int) -> list[np.ndarray]:
     """Sorted distinct 64-bit hashes of each text's shingles of ``width`` words.
 
     A-Z count as lower case; a shorter text is one shingle, one without words has none.
     """
-    known: dict[bytes, int] = {}
+    known = _WordHashes()
     sets = []
     for text in texts:
         words = text.encode().lower().split()
-        for word in words:
-            if word not in known:
-                known[word] = xxhash.xxh3_64_intdigest(word)
-        hashes = np.array([known[w] for w in words], np.uint64)
+        hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
         n = max(1, len(words) - width + 1) if words else 0
         mixed = np.full(n, len(words) if len(words) < width else width, np.uint64)
         for i in range(min(width, len(words))):
@@ -185,7 +192,51 @@ def _near(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     left, right = (sketches.select(F.col("doc_id").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in ("n_shingles", *_SKETCH)]) for x in "ab")
     differ = sum(F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in _SKETCH)
     few = (100 + percent) * differ <= (100 - percent) * (F.col("n_shingles_a") + F.col("n_shingles_b"))
-    return pairs.join(left, "a").join(right, "b").where(few).select("a", "b").distinct()
+    return pairs.join(left, "a").join(right, "b").where(few).select("a", "b", "band").distinct()
+
+
+def _near_across(held: DataFrame, sketches: DataFrame, percent: int, most: int = _PART_HOLDERS) -> DataFrame:
+    """The pairs ``a``, ``b`` that :func:`_near` would keep among all that share an entry but no component.
+
+    The holders of an entry are compared where they lie, so pairs that differ too much never become rows. An
+    entry with more than ``most`` holders is dealt into parts, and every two parts meet in a place of their own.
+    """
+    mixed = held.groupBy("entry").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n")).where("least < most")
+    n_parts = F.ceil(F.col("n") / most).cast("int")
+    met = held.join(mixed.select("entry", n_parts.alias("parts")), "entry").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+    met = met.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    met = met.select("entry", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "node", "component", "band")
+    met = met.join(sketches.select(F.col("doc_id").alias("node"), "n_shingles", *_SKETCH), "node")
+    place = ["entry", "low", "high"]
+
+    def compared(batches):
+        rest = None
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                table = {c: batch[c].to_numpy() for c in batch.schema.names}
+                rest = {c: np.concatenate([rest[c], x]) for c, x in table.items()} if rest else table
+            if not rest or not (n := len(rest["node"])):
+                continue
+            new = np.flatnonzero(np.any([np.diff(rest[c]) != 0 for c in place], axis=0)) + 1
+            ready = n if batch is None else new[-1] if len(new) else 0  # the last place may go on in the next batch
+            rows, rest = {c: x[:ready] for c, x in rest.items()}, {c: x[ready:] for c, x in rest.items()}
+            ends = np.append(new[new < ready], ready)
+            later = ends[np.searchsorted(ends, np.arange(ready), side="right")] - np.arange(ready) - 1
+            turn = np.cumsum(later) // _PAIRS_AT_ONCE
+            for some in np.split(np.arange(ready), np.flatnonzero(np.diff(turn)) + 1):
+                a = np.repeat(some, later[some])
+                b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(later[some]) - later[some], later[some])
+                on = (rows["component"][a] != rows["component"][b]) & ((rows["part"][a] != rows["part"][b]) | (rows["low"][a] == rows["high"][a]))
+                a, b = a[on], b[on]
+                spare = (100 - percent) * (rows["n_shingles"][a] + rows["n_shingles"][b]) // (100 + percent)
+                for c in _SKETCH:
+                    spare = spare - np.bitwise_count((rows[c][a] ^ rows[c][b]).view(np.uint64))
+                    a, b, spare = a[spare >= 0], b[spare >= 0], spare[spare >= 0]
+                if len(a):
+                    x, y = rows["node"][a], rows["node"][b]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (np.minimum(x, y), np.maximum(x, y), rows["band"][a])], ["a", "b", "band"])
+
+    return met.repartition(*place).sortWithinPartitions(*place).mapInArrow(compared, "a long, b long, band int").distinct()
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -239,16 +290,15 @@ def link_similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, id_co
     for all_pairs in (False, True):
         held = index.where("meets").join(parts, "node")
         if all_pairs:  # most entries lie within one component by now
-            other = held.select("entry", F.col("node").alias("hub"), F.col("component").alias("hub_component"))
-            pairs = held.join(other, "entry").where("component < hub_component")
+            pairs = _near_across(held, members, percent)
         else:
             # A few hubs for each document, however many entries it shares with its copies.
             by = F.xxhash64("node")
             hubs = held.groupBy("entry").agg(F.min("node").alias("x"), F.min_by("node", by).alias("y"))
             chosen = F.array_distinct(F.array(*(of(c) for c in "xy" for of in (F.min, F.max))))
             pairs = held.join(hubs, "entry").groupBy("node", "band").agg(chosen.alias("hubs")).select("node", "band", F.explode("hubs").alias("hub")).where("node <> hub")
-        pairs = pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"), "band").distinct()
-        found = similar(_near(_sharing(pairs, index), members, percent))
+            pairs = _near(pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"), "band").distinct(), members, percent)
+        found = similar(_sharing(pairs, index))
         links = links.union(found) if links else found
         components = connected_components(links)
         parts = materialize(nodes.select(F.col("doc_id").alias("node")).join(components, "node", "left").select("node", F.coalesce("component", "node").alias("component")), "components")

@@ -179,6 +179,21 @@ def test_texts_just_below_the_limit_are_not_read_pair_by_pair(spark, monkeypatch
     assert found.where("doc_id = component_id").count() == len(rows) and sum(pairs) < len(rows)
 
 
+def test_holders_of_an_entry_are_compared_without_a_row_for_each_pair(spark):
+    # Made-up entries of up to 90 holders: sketches of up to two bits, in components of three nodes.
+    draw = random.Random(4)
+    bits = {n: [1 << 63 if c == n % 8 else draw.choice((0, 0, 0, 1)) for c in range(8)] for n in range(90)}
+    signed = lambda x: x - (1 << 64) if x >> 63 else x
+    sketches = spark.createDataFrame([(n, 10, *map(signed, b)) for n, b in bits.items()], f"doc_id long, n_shingles long, {' long, '.join(jaccard._SKETCH)} long")
+    entries = {e: draw.sample(range(90), size) for e, size in enumerate([90, 40, 2, 2, 1, 7])}
+    held = spark.createDataFrame([(e, n, n // 3, 1) for e, nodes in entries.items() for n in nodes], "entry long, node long, component long, band int")
+    wanted = {(a, b) for nodes in entries.values() for a in nodes for b in nodes
+              if a < b and a // 3 != b // 3 and 185 * sum((x ^ y).bit_count() for x, y in zip(bits[a], bits[b])) <= 15 * 20 * 2}
+    for most in (4096, 8):
+        found = jaccard._near_across(held, sketches.withColumn("n_shingles", 2 * sketches.n_shingles), 85, most)
+        assert sorted((r.a, r.b) for r in found.collect()) == sorted(wanted)
+
+
 def test_very_long_texts_are_indexed(spark):
     words = "concat_ws(' ', transform(sequence(1, 2000000 + id), x -> cast(x as string)))"
     index = jaccard._index(spark.range(2).selectExpr("id as doc_id", f"{words} as text"), width=4, percent=85)
