@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +20,7 @@ DAY = 86400
 _FITS = "model string, means map<string,double>, stds map<string,double>"
 
 
-def saved_forest(train: DataFrame, model_dir: str) -> tuple[RandomForestClassificationModel, Scaler]:
+def saved_forest(train: DataFrame, model_dir: str) -> tuple[forest.Forest, Scaler]:
     """The forest and scaler kept under ``model_dir``, fitted on ``train`` and saved if there are none.
 
     The row that names a saved forest is written last, so a fit that was interrupted is done again.
@@ -33,10 +32,10 @@ def saved_forest(train: DataFrame, model_dir: str) -> tuple[RandomForestClassifi
         train = workspace.materialize(train, "first-payments")
         scaler = fit_scaler(train, FEATURES)
         path = f"{model_dir}/forest-{uuid.uuid4().hex}"
-        forest.train_forest(scaler.transform(train, FEATURES), FEATURES).write().save(path)
+        forest.train_forest(scaler.transform(train, FEATURES), FEATURES).save(spark, path)
         spark.createDataFrame([(path, scaler.means, scaler.stds)], fits).write.mode("append").parquet(f"{model_dir}/fits")
         known = read_or_empty(spark, f"{model_dir}/fits", fits).orderBy("model").first()
-    return RandomForestClassificationModel.load(known["model"]), Scaler(known["means"], known["stds"])
+    return forest.load_forest(spark, known["model"]), Scaler(known["means"], known["stds"])
 
 
 def score_payments(spark: SparkSession, source: str, train: DataFrame, table_dir: str, start: float = DAY,
